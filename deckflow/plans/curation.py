@@ -20,6 +20,7 @@ from ..operators.curate import curated_rows, flatten_records as flatten, kept_re
 from ..operators.ranking import top_n_per_group
 from ..session import fresh_dir
 from ..sources import snapshots, tables
+from . import reference_sql as _R
 
 FINAL_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("imageUrl", T.StringType())])
 STRING_FIELDS = ("id", "name", "imageUrl", "set", "number", "rarity", "manaCost", "text", "artist", "power", "toughness")
@@ -256,3 +257,144 @@ def card_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     edges = pairs.where(F.col("name") != "")
     labels = components(edges, pairs, left="name", right="imageUrl")
     return pairs.join(labels, "imageUrl").select("name", "imageUrl", F.col("label").alias("cluster"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+CURATE_SNAPSHOT_SQL = f"WITH {_R.CURATED} SELECT name, imageUrl FROM cur WHERE snapshot_date = {_R.LATEST_DATE}"
+
+BACKFILL_FINAL_SNAPSHOTS_SQL = f"""
+WITH {_R.CURATED}
+SELECT snapshot_date, strftime(snapshot_date, '%Y') AS year, strftime(snapshot_date, '%m') AS month,
+       strftime(snapshot_date, '%d') AS day, name, imageUrl
+FROM cur
+"""
+
+FLATTEN_RECORDS_SQL = """
+WITH e AS (SELECT page_id, snapshot_date, generate_subscripts(cards, 1) - 1 AS pos, unnest(cards) AS r FROM raw_pages)
+SELECT page_id, snapshot_date, CAST(pos AS INTEGER) AS pos,
+       coalesce(r.id, '') AS id, coalesce(r.name, '') AS name, coalesce(r.imageUrl, '') AS imageUrl,
+       coalesce(r.set, '') AS set, coalesce(r.number, '') AS number, coalesce(r.rarity, '') AS rarity,
+       coalesce(r.manaCost, '') AS manaCost, coalesce(r.text, '') AS text, coalesce(r.artist, '') AS artist,
+       coalesce(r.power, '') AS power, coalesce(r.toughness, '') AS toughness,
+       r.cmc AS cmc, r.types AS types, r.colors AS colors, r.variants AS variants
+FROM e
+"""
+
+RAW_SNAPSHOT_SCAN_SQL = f"""
+SELECT page_id, feed, page_no,
+       list_transform(cards, lambda x: CASE WHEN x IS NULL THEN NULL ELSE struct_pack(name := x.name, imageUrl := x.imageUrl) END) AS cards
+FROM raw_pages WHERE snapshot_date = {_R.LATEST_DATE}
+"""
+
+DATE_PARTITION_KEYS_SQL = """
+SELECT DISTINCT snapshot_date, strftime(snapshot_date, '%Y') AS year, strftime(snapshot_date, '%m') AS month,
+       strftime(snapshot_date, '%d') AS day, strftime(snapshot_date, '%Y/%m/%d') AS path
+FROM raw_pages
+"""
+
+DROP_REASONS_SQL = """
+WITH e AS (SELECT page_id, unnest(cards) AS r FROM raw_pages),
+per_page AS (
+  SELECT page_id, count(*) AS elements,
+         count(*) FILTER (WHERE r IS NULL) AS null_elements,
+         count(*) FILTER (WHERE r IS NOT NULL AND r.imageUrl IS NULL) AS no_image,
+         count(*) FILTER (WHERE r IS NOT NULL AND r.imageUrl = '') AS empty_image,
+         count(*) FILTER (WHERE r IS NOT NULL AND r.imageUrl <> '') AS kept,
+         count(*) FILTER (WHERE r IS NOT NULL AND r.imageUrl <> '' AND coalesce(r.name, '') = '') AS blank_name
+  FROM e GROUP BY page_id
+)
+SELECT p.snapshot_date, p.feed, count(*) AS pages,
+       count(*) FILTER (WHERE p.cards IS NULL) AS null_arrays,
+       count(*) FILTER (WHERE len(p.cards) = 0) AS empty_arrays,
+       coalesce(sum(x.elements), 0)::BIGINT AS elements, coalesce(sum(x.null_elements), 0)::BIGINT AS null_elements,
+       coalesce(sum(x.no_image), 0)::BIGINT AS no_image, coalesce(sum(x.empty_image), 0)::BIGINT AS empty_image,
+       coalesce(sum(x.kept), 0)::BIGINT AS kept, coalesce(sum(x.blank_name), 0)::BIGINT AS blank_name
+FROM raw_pages p LEFT JOIN per_page x ON x.page_id = p.page_id
+GROUP BY p.snapshot_date, p.feed
+"""
+
+DUPLICATE_RECORDS_SQL = f"""
+WITH {_R.CURATED}
+SELECT snapshot_date, name, imageUrl, count(*) AS copies FROM cur GROUP BY ALL HAVING count(*) > 1
+"""
+
+TOP_CARD_NAMES_SQL = f"""
+WITH {_R.CURATED},
+c AS (SELECT snapshot_date, name, count(*) AS n_rows FROM cur GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY snapshot_date ORDER BY n_rows DESC, name) AS rank FROM c)
+SELECT snapshot_date, CAST(rank AS INTEGER) AS rank, name, n_rows FROM r WHERE rank <= 10
+"""
+
+LATE_LANDED_PAGES_SQL = """
+WITH p AS (SELECT page_id, snapshot_date, feed, landed_at,
+                  (CAST(snapshot_date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC') AS e FROM raw_pages)
+SELECT page_id, snapshot_date, feed, landed_at,
+       CAST(floor(date_diff('microsecond', e, landed_at) / 86400000000.0) AS INTEGER) AS days_late
+FROM p WHERE landed_at > e + INTERVAL 1 DAY
+"""
+
+CARD_FIRST_LAST_SEEN_SQL = f"""
+WITH {_R.CURATED}
+SELECT name, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date,
+       count(DISTINCT snapshot_date) AS n_dates, count(*) AS n_rows, count(DISTINCT imageUrl) AS n_images
+FROM cur GROUP BY name
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH {_R.CURATED},
+d AS (SELECT DISTINCT snapshot_date FROM raw_pages ORDER BY snapshot_date DESC LIMIT 2),
+ab AS (SELECT min(snapshot_date) AS a, max(snapshot_date) AS b FROM d),
+c AS (
+  SELECT name, imageUrl, count(*) FILTER (WHERE snapshot_date = (SELECT a FROM ab)) AS count_a,
+         count(*) FILTER (WHERE snapshot_date = (SELECT b FROM ab)) AS count_b
+  FROM cur WHERE snapshot_date IN (SELECT snapshot_date FROM d) GROUP BY name, imageUrl
+)
+SELECT name, imageUrl, count_a, count_b,
+       CASE WHEN count_a = 0 THEN 'added' WHEN count_b = 0 THEN 'removed' ELSE 'changed' END AS change
+FROM c WHERE count_a <> count_b
+"""
+
+SHARED_IMAGE_URLS_SQL = f"""
+WITH {_R.CURATED}
+SELECT imageUrl, count(DISTINCT name) AS n_names, count(*) AS n_rows FROM cur GROUP BY imageUrl HAVING count(DISTINCT name) >= 2
+"""
+
+CASE_VARIANT_NAMES_SQL = f"""
+WITH {_R.CURATED},
+n AS (SELECT name, count(*) AS c FROM cur GROUP BY name)
+SELECT {_R.lower('name')} AS folded, list_sort(list(name)) AS spellings, sum(c)::BIGINT AS n_rows
+FROM n GROUP BY folded HAVING count(*) >= 2
+"""
+
+WIDTH_VIOLATIONS_SQL = f"""
+WITH {_R.CURATED},
+v AS (
+  SELECT snapshot_date, page_id, pos, 'name' AS "column", name AS value FROM cur
+  UNION ALL
+  SELECT snapshot_date, page_id, pos, 'imageurl', imageUrl FROM cur
+)
+SELECT snapshot_date, page_id, CAST(pos AS INTEGER) AS pos, "column", CAST(length(value) AS INTEGER) AS length
+FROM v WHERE length(rtrim(value, ' ')) > 255
+"""
+
+PUBLISHABLE_DATES_SQL = f"""
+WITH {_R.CURATED},
+c AS (
+  SELECT snapshot_date, count(*) AS curated_rows,
+         sum(CAST(length(rtrim(name, ' ')) > 255 AS INTEGER) + CAST(length(rtrim(imageUrl, ' ')) > 255 AS INTEGER)) AS failing_values
+  FROM cur GROUP BY snapshot_date
+)
+SELECT d.snapshot_date, coalesce(c.curated_rows, 0) AS curated_rows, coalesce(c.failing_values, 0)::BIGINT AS failing_values,
+       coalesce(c.failing_values, 0) = 0 AS publishable
+FROM (SELECT DISTINCT snapshot_date FROM raw_pages) d LEFT JOIN c USING (snapshot_date)
+"""
+
+CARD_IDENTITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE {_R.CURATED},
+pairs AS (SELECT DISTINCT name, imageUrl FROM cur),
+links AS (SELECT DISTINCT a.imageUrl AS u, b.imageUrl AS v FROM pairs a JOIN pairs b ON a.name = b.name AND a.name <> ''),
+reach(u, v) AS (SELECT DISTINCT imageUrl, imageUrl FROM pairs UNION SELECT r.u, l.v FROM reach r JOIN links l ON r.v = l.u),
+label AS (SELECT u, min(v) AS cluster FROM reach GROUP BY u)
+SELECT p.name, p.imageUrl, l.cluster FROM pairs p JOIN label l ON l.u = p.imageUrl
+"""

@@ -21,6 +21,7 @@ from ..operators.chains import CAP, distinct_fetches, is_ok
 from ..operators.sketches import quantiles
 from ..session import fresh_dir
 from ..sources import snapshots, tables
+from . import reference_sql as _R
 
 PAGE_COLUMNS = ("run_id", "run_date", "feed", "page_no", "url", "body")
 RAW_SCHEMA = T.StructType(
@@ -291,3 +292,137 @@ def run_curated_counts(spark: SparkSession, root: str, cap: int = CAP) -> DataFr
         F.when(is_valid, F.coalesce(F.col("records"), F.lit(0))).cast("long").alias("records"),
         F.when(is_valid, F.coalesce(F.col("curated"), F.lit(0))).cast("long").alias("curated"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+_OBJ = _R.json_object("body")
+
+INGEST_RUN_SQL = f"""
+WITH RECURSIVE {_R.kept()},
+k AS (SELECT * FROM kept WHERE run_id = {_R.LATEST_RUN})
+SELECT run_id, run_date, feed, page_no, url, body FROM k WHERE NOT EXISTS (SELECT 1 FROM k WHERE NOT {_OBJ})
+"""
+
+INGEST_ALL_RUNS_SQL = f"""
+WITH RECURSIVE {_R.kept()},
+runs AS (SELECT run_id, min(fetched_at) AS first_fetch FROM fetch_log GROUP BY run_id),
+ok AS (SELECT run_id, any_value(run_date) AS run_date FROM kept GROUP BY run_id HAVING bool_and({_OBJ})),
+win AS (
+  SELECT ok.run_id FROM ok JOIN runs USING (run_id)
+  QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY first_fetch DESC, run_id DESC) = 1
+)
+SELECT k.run_date, k.run_id, k.feed, k.page_no, k.url FROM kept k JOIN win USING (run_id)
+"""
+
+PAGES_BEFORE_FAILURE_SQL = """
+WITH fl AS (SELECT DISTINCT * FROM fetch_log)
+SELECT f.fetch_id, f.run_id, f.feed, f.page_no FROM fl f
+WHERE f.status = 200 AND NOT EXISTS (
+  SELECT 1 FROM fl g WHERE g.run_id = f.run_id AND g.feed = f.feed
+  AND (g.status IS NULL OR g.status <> 200) AND g.page_no <= f.page_no)
+"""
+
+PAGE_CAP_SQL = "SELECT fetch_id, run_id, feed, page_no FROM (SELECT DISTINCT * FROM fetch_log) WHERE page_no <= 5"
+
+PARSE_PAGES_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM fetch_log WHERE status = 200),
+p AS (
+  SELECT fetch_id, {_OBJ} AS valid,
+         CASE WHEN {_OBJ} AND json_type(body, '$.cards') = 'ARRAY' THEN
+           list_transform(json_extract(body, '$.cards[*]'), lambda x: CASE WHEN json_type(x) = 'OBJECT' THEN
+             struct_pack(name := json_extract_string(x, '$.name'), imageUrl := json_extract_string(x, '$.imageUrl')) END)
+         END AS cards
+  FROM f
+)
+SELECT fetch_id, valid, CAST(len(cards) AS INTEGER) AS n_cards, cards FROM p
+"""
+
+QUARANTINE_BAD_PAGES_SQL = f"""
+SELECT fetch_id, run_id, run_date, feed, page_no, CASE WHEN body IS NULL THEN 'null_body' ELSE 'not_json' END AS reason
+FROM (SELECT DISTINCT * FROM fetch_log) WHERE status = 200 AND NOT {_OBJ}
+"""
+
+SKIP_EMPTY_INGEST_SQL = """
+SELECT t.run_id, t.logical_date,
+       EXISTS (SELECT 1 FROM fetch_log f WHERE f.run_id = t.run_id AND f.page_no = 1 AND f.status = 200) AS writes
+FROM (SELECT DISTINCT run_id, logical_date FROM task_runs) t
+"""
+
+FEED_RUN_SUMMARY_SQL = f"""
+WITH RECURSIVE {_R.kept()},
+g AS (
+  SELECT run_id, feed, any_value(run_date) AS run_date, count(*) AS fetched,
+         count(*) FILTER (WHERE status = 200) AS ok_pages,
+         min(page_no) FILTER (WHERE status IS NULL OR status <> 200) AS first_failure_page
+  FROM fl GROUP BY run_id, feed
+),
+ffs AS (
+  SELECT f.run_id, f.feed, f.status AS first_failure_status FROM fl f JOIN g ON f.run_id = g.run_id AND f.feed = g.feed
+  WHERE f.page_no = g.first_failure_page AND (f.status IS NULL OR f.status <> 200)
+  QUALIFY row_number() OVER (PARTITION BY f.run_id, f.feed ORDER BY f.fetch_id) = 1
+),
+kc AS (SELECT run_id, feed, count(*) AS kept FROM kept GROUP BY ALL),
+pf AS (
+  SELECT f.run_id, f.feed, count(*) FILTER (WHERE f.status = 200 AND f.page_no > g.first_failure_page) AS past_failure
+  FROM fl f JOIN g ON f.run_id = g.run_id AND f.feed = g.feed GROUP BY ALL
+),
+cy AS (
+  SELECT DISTINCT a.run_id, a.feed FROM fl a JOIN fl b
+  ON a.run_id = b.run_id AND a.feed = b.feed AND a.next_url = b.url AND b.page_no <= a.page_no
+)
+SELECT g.run_id, g.feed, g.run_date, g.fetched, g.ok_pages, coalesce(kc.kept, 0) AS kept, g.first_failure_page,
+       ffs.first_failure_status, pf.past_failure, cy.run_id IS NOT NULL AS cyclic
+FROM g
+LEFT JOIN ffs ON ffs.run_id = g.run_id AND ffs.feed = g.feed
+LEFT JOIN kc ON kc.run_id = g.run_id AND kc.feed = g.feed
+LEFT JOIN pf ON pf.run_id = g.run_id AND pf.feed = g.feed
+LEFT JOIN cy ON cy.run_id = g.run_id AND cy.feed = g.feed
+"""
+
+FETCH_ERRORS_BY_DAY_SQL = """
+SELECT run_date, count(*) AS responses, count(*) FILTER (WHERE status = 200) AS ok,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       count(*) FILTER (WHERE status IS NULL AND elapsed_ms >= 10000) AS timeouts,
+       count(*) FILTER (WHERE status IS NULL) AS no_response
+FROM (SELECT DISTINCT * FROM fetch_log) GROUP BY run_date
+"""
+
+LINK_CHAIN_POSITIONS_SQL = """
+WITH RECURSIVE fl AS (SELECT DISTINCT * FROM fetch_log),
+rep AS (SELECT * FROM fl QUALIFY row_number() OVER (PARTITION BY run_id, feed, url ORDER BY fetch_id) = 1),
+start AS (SELECT run_id, feed, url FROM fl WHERE page_no = 1 QUALIFY row_number() OVER (PARTITION BY run_id, feed ORDER BY fetch_id) = 1),
+walk(run_id, feed, url, position, seen) AS (
+  SELECT run_id, feed, url, 1, [url] FROM start
+  UNION ALL
+  SELECT w.run_id, w.feed, n.url, w.position + 1, list_append(w.seen, n.url)
+  FROM walk w
+  JOIN rep c ON c.run_id = w.run_id AND c.feed = w.feed AND c.url = w.url
+  JOIN rep n ON n.run_id = w.run_id AND n.feed = w.feed AND n.url = c.next_url
+  WHERE c.status = 200 AND NOT list_contains(w.seen, n.url)
+)
+SELECT f.fetch_id, f.run_id, f.feed, CAST(CASE WHEN f.fetch_id = r.fetch_id THEN w.position END AS INTEGER) AS position
+FROM fl f
+JOIN rep r ON r.run_id = f.run_id AND r.feed = f.feed AND r.url = f.url
+LEFT JOIN walk w ON w.run_id = f.run_id AND w.feed = f.feed AND w.url = f.url
+"""
+
+RUN_CURATED_COUNTS_SQL = f"""
+WITH RECURSIVE {_R.kept()},
+pp AS (
+  SELECT run_id, {_OBJ} AS valid,
+         CASE WHEN {_OBJ} AND json_type(body, '$.cards') = 'ARRAY' THEN json_extract(body, '$.cards[*]') END AS cards
+  FROM kept
+),
+per AS (
+  SELECT run_id, count(*) AS kept_pages, bool_and(valid) AS valid,
+         sum(coalesce(len(list_filter(cards, lambda x: json_type(x) <> 'NULL')), 0)) AS records,
+         sum(coalesce(len(list_filter(cards, lambda x: coalesce(json_extract_string(x, '$.imageUrl') <> '', false))), 0)) AS curated
+  FROM pp GROUP BY run_id
+),
+runs AS (SELECT run_id, any_value(run_date) AS run_date FROM fetch_log GROUP BY run_id)
+SELECT r.run_id, r.run_date, coalesce(p.kept_pages, 0) AS kept_pages, coalesce(p.valid, true) AS valid,
+       CAST(CASE WHEN coalesce(p.valid, true) THEN coalesce(p.records, 0) END AS BIGINT) AS records,
+       CAST(CASE WHEN coalesce(p.valid, true) THEN coalesce(p.curated, 0) END AS BIGINT) AS curated
+FROM runs r LEFT JOIN per p USING (run_id)
+"""

@@ -57,3 +57,27 @@ def approx_top_terms(spark: SparkSession, root: str, share: float = 0.01) -> Dat
     """Terms in at least ``share`` of all requests ('' counts, null does not), with counts."""
     req = requests(spark, root)
     return heavy_hitters(req, "term", share).select("term", F.col("count").alias("est_requests"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the exact jobs above.
+_REQ = "req AS (SELECT DISTINCT * FROM search_log)"
+
+SEARCH_TERM_COUNTS_DAILY_SQL = f"""
+WITH {_REQ}
+SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, term, count(*) AS requests, count(DISTINCT client) AS clients
+FROM req GROUP BY ALL
+"""
+
+TOP_SEARCH_TERMS_SQL = f"""
+WITH {_REQ},
+c AS (SELECT term, count(*) AS requests FROM req WHERE term IS NOT NULL AND term <> '' GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, term) AS INTEGER) AS rank, term, requests
+FROM c QUALIFY rank <= 20
+"""
+
+LATE_SEARCH_ROWS_SQL = f"""
+WITH {_REQ},
+l AS (SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day,
+             date_diff('microsecond', requested_at, logged_at) / 1e6 AS lag FROM req)
+SELECT day, count(*) AS requests, count(*) FILTER (WHERE lag > 600) AS late, max(lag) AS max_lag_s FROM l GROUP BY day
+"""
