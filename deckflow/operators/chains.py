@@ -16,6 +16,8 @@ filtered before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,55 +85,92 @@ def page_cap(fetches: DataFrame, cap: int = CAP) -> DataFrame:
     return f.where(F.col("page_no") <= cap) if cap > 0 else f
 
 
-def chain_positions(fetches: DataFrame, max_rounds: int = 64) -> DataFrame:
+def walk_links(starts: DataFrame, jump: DataFrame, keys: Sequence[str], graph_keys: Sequence[str],
+               limit: int = 0, max_rounds: int = 64) -> DataFrame:
+    """Positions of the urls reached by following links from each chain's start.
+
+    ``starts`` holds ``keys + graph_keys + url`` (the first url of each chain, ``graph_keys``
+    being part of ``keys`` or not); ``jump`` holds ``graph_keys + url + to``, one link per url.
+    Returns ``keys + graph_keys + url + position``, 1-based, with each url placed at its first
+    visit, so the walk ends at a url already placed. With ``limit > 0`` no position exceeds it.
+
+    Positions are found by pointer doubling: round i extends the placed urls by jumps of 2**i
+    links and squares the jump table, so a chain of length L needs about log2(L) rounds of
+    joins, however long the chain. Each round is checkpointed to cut the lineage.
+    """
+    cols = list(dict.fromkeys([*keys, *graph_keys]))
+    on = [*graph_keys, "url"]
+    placed = starts.select(*cols, "url").distinct().withColumn("position", F.lit(1)).checkpoint()
+    jump = jump.select(*graph_keys, "url", "to").checkpoint()
+    size = placed.count()
+    step = 1
+    for _ in range(max_rounds):
+        if limit > 0 and step >= limit:
+            return placed
+        moved = placed.join(jump, on).select(*cols, F.col("to").alias("url"), (F.col("position") + step).alias("position"))
+        if limit > 0:
+            moved = moved.where(F.col("position") <= limit)
+        placed_next = placed.unionByName(moved).groupBy(*cols, "url").agg(F.min("position").alias("position")).checkpoint()
+        new_size = placed_next.count()
+        placed = placed_next
+        if new_size == size:
+            return placed
+        size = new_size
+        squared = jump.select(*graph_keys, F.col("url").alias("to"), F.col("to").alias("to2"))
+        jump = jump.join(squared, [*graph_keys, "to"]).select(*graph_keys, "url", F.col("to2").alias("to")).checkpoint()
+        step *= 2
+    raise RuntimeError(f"link walk did not settle in {max_rounds} rounds")
+
+
+def chain_positions(fetches: DataFrame) -> DataFrame:
     """Every distinct fetch with its position in its chain when following links from page 1.
 
     The walk starts at page 1 (smallest ``fetch_id``) and from a status-200 page moves to the
     page whose url is its ``next_url``, stopping at a failure, a null or unknown link, or a url
     already placed. Within a chain, the smallest ``fetch_id`` of a url stands for it; other
-    fetches of that url get no position.
-
-    Positions are found by pointer doubling: round i extends the placed pages by jumps of 2**i
-    links and squares the jump table, so a chain of length L needs about log2(L) rounds of
-    joins on ``(run_id, feed, url)``, however long the chain. Each round is checkpointed.
+    fetches of that url get no position. No cap applies.
     """
     f = distinct_fetches(fetches)
     w_url = Window.partitionBy(*CHAIN, "url").orderBy("fetch_id")
     rep = f.withColumn("_r", F.row_number().over(w_url)).withColumn("_rep", F.col("_r") == 1).drop("_r")
     nodes = rep.where("_rep").select(*CHAIN, "url", "status", "next_url")
-
     w_start = Window.partitionBy(*CHAIN).orderBy("fetch_id")
     starts = (
         f.where(F.col("page_no") == 1)
         .withColumn("_r", F.row_number().over(w_start))
         .where(F.col("_r") == 1)
-        .select(*CHAIN, "url", F.lit(1).alias("position"))
+        .select(*CHAIN, "url")
     )
     targets = nodes.select(*CHAIN, F.col("url").alias("next_url"))
     jump = (
         nodes.where(is_ok(F.col("status")) & F.col("next_url").isNotNull())
         .join(targets, [*CHAIN, "next_url"])
         .select(*CHAIN, "url", F.col("next_url").alias("to"))
-        .checkpoint()
     )
-    placed = starts.checkpoint()
-    size = placed.count()
-    step = 1
-    for _ in range(max_rounds):
-        moved = placed.join(jump, [*CHAIN, "url"]).select(*CHAIN, F.col("to").alias("url"), (F.col("position") + step).alias("position"))
-        placed_next = placed.unionByName(moved).groupBy(*CHAIN, "url").agg(F.min("position").alias("position")).checkpoint()
-        new_size = placed_next.count()
-        placed = placed_next
-        if new_size == size:
-            break
-        size = new_size
-        j2 = jump.select(*CHAIN, F.col("url").alias("to"), F.col("to").alias("to2"))
-        jump = jump.join(j2, [*CHAIN, "to"]).select(*CHAIN, "url", F.col("to2").alias("to")).checkpoint()
-        step *= 2
-    else:
-        raise RuntimeError(f"chain positions did not settle in {max_rounds} rounds")
+    placed = walk_links(starts, jump, CHAIN, CHAIN)
     out = rep.join(placed, [*CHAIN, "url"], "left")
     return out.select(
         "fetch_id", *CHAIN,
         F.when(F.col("_rep"), F.col("position")).cast("int").alias("position"),
     )
+
+
+def follow_recorded_links(responses: DataFrame, seeds: DataFrame, cap: int = CAP) -> DataFrame:
+    """Scan paged feeds against recorded responses instead of a live server.
+
+    ``responses`` holds one ``(url, status, next_url, body)`` row per url; ``seeds`` holds
+    ``(feed, url)``. Each chain fetches its seed; after a status-200 response it stops once
+    ``cap`` pages have succeeded (``cap <= 0``: never), else fetches ``next_url`` unless it is
+    null or already fetched in the chain. Any other status ends the chain, and a url with no
+    recorded response fails like a connection error. Returns one row per fetch made: ``feed,
+    page_no, url, ok, body`` (body only when ok).
+    """
+    seeds = seeds.select("feed", "url").distinct().withColumn("seed", F.col("url"))
+    jump = responses.where(is_ok(F.col("status")) & F.col("next_url").isNotNull()).select("url", F.col("next_url").alias("to"))
+    placed = walk_links(seeds, jump, ["feed", "seed"], [], limit=cap)
+    got = placed.join(responses.select("url", "status", "body"), "url", "left")
+    ok = is_ok(F.col("status"))
+    return got.select(
+        "feed", F.col("position").cast("int").alias("page_no"), "url", ok.alias("ok"),
+        F.when(ok, F.col("body")).alias("body"),
+    )
