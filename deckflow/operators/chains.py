@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .iterative import Rounds
+
 CAP = 5
 CHAIN = ("run_id", "feed")
 
@@ -96,12 +98,14 @@ def walk_links(starts: DataFrame, jump: DataFrame, keys: Sequence[str], graph_ke
 
     Positions are found by pointer doubling: round i extends the placed urls by jumps of 2**i
     links and squares the jump table, so a chain of length L needs about log2(L) rounds of
-    joins, however long the chain. Each round is checkpointed to cut the lineage.
+    joins, however long the chain. Each round is written to the shared folder, which cuts the
+    lineage; the result is read from there too.
     """
     cols = list(dict.fromkeys([*keys, *graph_keys]))
     on = [*graph_keys, "url"]
-    placed = starts.select(*cols, "url").distinct().withColumn("position", F.lit(1)).checkpoint()
-    jump = jump.select(*graph_keys, "url", "to").checkpoint()
+    rounds = Rounds(starts.sparkSession, "link-walk")
+    placed = rounds.keep(starts.select(*cols, "url").distinct().withColumn("position", F.lit(1)))
+    jump = rounds.keep(jump.select(*graph_keys, "url", "to"))
     size = placed.count()
     step = 1
     for _ in range(max_rounds):
@@ -110,14 +114,13 @@ def walk_links(starts: DataFrame, jump: DataFrame, keys: Sequence[str], graph_ke
         moved = placed.join(jump, on).select(*cols, F.col("to").alias("url"), (F.col("position") + step).alias("position"))
         if limit > 0:
             moved = moved.where(F.col("position") <= limit)
-        placed_next = placed.unionByName(moved).groupBy(*cols, "url").agg(F.min("position").alias("position")).checkpoint()
-        new_size = placed_next.count()
-        placed = placed_next
+        placed = rounds.keep(placed.unionByName(moved).groupBy(*cols, "url").agg(F.min("position").alias("position")))
+        new_size = placed.count()
         if new_size == size:
             return placed
         size = new_size
         squared = jump.select(*graph_keys, F.col("url").alias("to"), F.col("to").alias("to2"))
-        jump = jump.join(squared, [*graph_keys, "to"]).select(*graph_keys, "url", F.col("to2").alias("to")).checkpoint()
+        jump = rounds.keep(jump.join(squared, [*graph_keys, "to"]).select(*graph_keys, "url", F.col("to2").alias("to")))
         step *= 2
     raise RuntimeError(f"link walk did not settle in {max_rounds} rounds")
 

@@ -5,8 +5,8 @@ Each right vertex carries a label, initially itself. A round sends each left ver
 smallest label of its right neighbours and sends that back to the right vertices; a jump then
 replaces each label by its own label's label, halving the length of label chains. Rounds
 repeat until no label changes, so the result is exact however long the paths. Each round's
-labels are checkpointed to the shared folder, which cuts the lineage and lets a job survive
-lost executors. Edges are deduplicated first, so a hub vertex costs one row per neighbour.
+labels are written to the shared folder and read back, which cuts the lineage, so a lost
+executor costs at most one round. Edges are deduplicated first, so a hub vertex costs one row per neighbour.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .iterative import Rounds
+
 MAX_ROUNDS = 200
 
 
@@ -23,18 +25,19 @@ def components(edges: DataFrame, right_vertices: DataFrame, left: str, right: st
     ``edges`` holds ``(left, right)`` rows; ``right_vertices`` lists every right vertex,
     isolated ones included.
     """
-    e = edges.select(left, right).distinct().checkpoint()
-    labels = right_vertices.select(right).distinct().withColumn("label", F.col(right)).checkpoint()
+    rounds = Rounds(edges.sparkSession, "components")
+    e = rounds.keep(edges.select(left, right).distinct())
+    labels = rounds.keep(right_vertices.select(right).distinct().withColumn("label", F.col(right)))
+    labels.count()
     for _ in range(max_rounds):
         left_min = e.join(labels, right).groupBy(left).agg(F.min("label").alias("llabel"))
         pushed = e.join(left_min, left).select(right, F.col("llabel").alias("label"))
         merged = labels.unionByName(pushed).groupBy(right).agg(F.min("label").alias("label"))
         hop = merged.select(F.col(right).alias("_via"), F.col("label").alias("_hop"))
-        jumped = (
-            merged.join(hop, merged["label"] == hop["_via"], "left")
-            .select(right, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"))
-            .checkpoint()
+        jumped = merged.join(hop, merged["label"] == hop["_via"], "left").select(
+            right, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
         )
+        jumped = rounds.keep(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), right).where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:

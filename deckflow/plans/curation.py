@@ -253,7 +253,7 @@ def card_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     Each pair is labelled with the smallest image URL of its connected component; an empty
     name links nothing.
     """
-    pairs = _curated(spark, root, keep=()).select("name", "imageUrl").distinct().checkpoint()
+    pairs = _curated(spark, root, keep=()).select("name", "imageUrl").distinct()
     edges = pairs.where(F.col("name") != "")
     labels = components(edges, pairs, left="name", right="imageUrl")
     return pairs.join(labels, "imageUrl").select("name", "imageUrl", F.col("label").alias("cluster"))
