@@ -36,23 +36,31 @@ def is_ok(status: Column) -> Column:
     return F.coalesce(status == 200, F.lit(False))
 
 
-def first_fetch_per_page(fetches: DataFrame) -> DataFrame:
-    """Per (run, feed, page_no) the fetch with the smallest ``fetch_id``, partitioned by chain."""
+def chain_rows(fetches: DataFrame) -> DataFrame:
+    """Distinct fetches, hash-partitioned by chain ``(run_id, feed)``.
+
+    Copies of a fetch share its run and feed, so they meet in the same partition and are
+    dropped there: one shuffle serves deduplication and every per-chain window after it.
+    """
+    w = Window.partitionBy(*CHAIN, "fetch_id").orderBy("fetch_id")
+    return fetches.repartition(*CHAIN).withColumn("_c", F.row_number().over(w)).where(F.col("_c") == 1).drop("_c")
+
+
+def first_fetch_per_page(chain_partitioned: DataFrame) -> DataFrame:
+    """Per (run, feed, page_no) the fetch with the smallest ``fetch_id``."""
     w = Window.partitionBy(*CHAIN, "page_no").orderBy("fetch_id")
-    return (
-        fetches.repartition(*CHAIN)
-        .withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") == 1)
-        .drop("_r")
-    )
+    return chain_partitioned.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
 
+def with_kept(fetches: DataFrame, cap: int = CAP, partitioned: bool = False) -> DataFrame:
+    """The counted fetch of every page (page_no >= 1) with a boolean ``kept`` column.
 
-def with_kept(fetches: DataFrame, cap: int = CAP) -> DataFrame:
-    """The counted fetch of every page (page_no >= 1) with a boolean ``kept`` column."""
+    ``partitioned`` says ``fetches`` already comes from ``chain_rows``.
+    """
     pages = fetches.where(F.col("page_no") >= 1)
     if cap > 0:
         pages = pages.where(F.col("page_no") <= cap)
-    pages = first_fetch_per_page(pages)
+    pages = first_fetch_per_page(pages if partitioned else chain_rows(pages))
     order = Window.partitionBy(*CHAIN).orderBy("page_no")
     first_seen = F.min("page_no").over(Window.partitionBy(*CHAIN, "url"))
     linked = (
@@ -75,7 +83,7 @@ def pages_before_failure(fetches: DataFrame) -> DataFrame:
 
     A null status (no response) is a failure. No cap applies and links are not checked.
     """
-    f = distinct_fetches(fetches)
+    f = chain_rows(fetches)
     first_fail = F.min(F.when(~is_ok(F.col("status")), F.col("page_no"))).over(Window.partitionBy(*CHAIN))
     f = f.withColumn("_fail", first_fail)
     return f.where(is_ok(F.col("status")) & (F.col("_fail").isNull() | (F.col("page_no") < F.col("_fail")))).drop("_fail")

@@ -190,31 +190,35 @@ def skip_empty_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_run_summary(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
-    """Per run and feed: fetches, usable and kept pages, the first failure, pages past it, loops."""
-    f = distinct_fetches(tables.fetch_log(spark, root)).repartition(*chains.CHAIN)
+    """Per run and feed: fetches, usable and kept pages, the first failure, pages past it, loops.
+
+    Everything but the loop check runs on one shuffle by chain; the loop check joins each
+    fetch's ``next_url`` to the urls of its chain.
+    """
+    cols = ("fetch_id", "run_id", "run_date", "feed", "page_no", "url", "status", "next_url")
+    f = chains.chain_rows(tables.fetch_log(spark, root).select(*cols))
     fail = ~is_ok(F.col("status"))
+    first_fail = F.min(F.when(fail, F.struct("page_no", "fetch_id", "status"))).over(Window.partitionBy(*chains.CHAIN))
+    f = f.withColumn("_ff", first_fail)
+    summary = f.groupBy(*chains.CHAIN).agg(
+        F.first("run_date").alias("run_date"),
+        F.count(F.lit(1)).alias("fetched"),
+        F.count(F.when(~fail, 1)).alias("ok_pages"),
+        F.first("_ff").alias("_ff"),
+        F.count(F.when(~fail & (F.col("page_no") > F.col("_ff.page_no")), 1)).alias("past_failure"),
+    )
+    kept = chains.with_kept(f, cap, partitioned=True).where("kept").groupBy(*chains.CHAIN).agg(F.count(F.lit(1)).alias("kept"))
     seen = f.select(*chains.CHAIN, F.col("url").alias("next_url"), F.col("page_no").alias("_seen_page"))
     loops = (
-        f.select(*chains.CHAIN, "next_url", "page_no")
-        .where(F.col("next_url").isNotNull())
+        f.where(F.col("next_url").isNotNull())
+        .select(*chains.CHAIN, "next_url", "page_no")
         .join(seen, [*chains.CHAIN, "next_url"])
         .where(F.col("_seen_page") <= F.col("page_no"))
         .select(*chains.CHAIN)
         .distinct()
         .withColumn("cyclic", F.lit(True))
     )
-    first_fail = F.min(F.when(fail, F.struct("page_no", "fetch_id", "status")))
-    summary = f.groupBy(*chains.CHAIN).agg(
-        F.first("run_date").alias("run_date"),
-        F.count(F.lit(1)).alias("fetched"),
-        F.count(F.when(~fail, 1)).alias("ok_pages"),
-        first_fail.alias("_ff"),
-    )
-    past = f.join(summary.select(*chains.CHAIN, F.col("_ff.page_no").alias("_ffp")), list(chains.CHAIN)).groupBy(*chains.CHAIN).agg(
-        F.count(F.when(~fail & (F.col("page_no") > F.col("_ffp")), 1)).alias("past_failure")
-    )
-    kept = chains.kept_pages(f, cap).groupBy(*chains.CHAIN).agg(F.count(F.lit(1)).alias("kept"))
-    out = summary.join(past, list(chains.CHAIN)).join(kept, list(chains.CHAIN), "left").join(loops, list(chains.CHAIN), "left")
+    out = summary.join(kept, list(chains.CHAIN), "left").join(loops, list(chains.CHAIN), "left")
     return out.select(
         "run_id", "feed", "run_date", "fetched", "ok_pages",
         F.coalesce(F.col("kept"), F.lit(0)).alias("kept"),
