@@ -110,9 +110,10 @@ LANDED_COLUMNS = ("fetch_id", "run_id", "run_date", "feed", "page_no")
 def ingest_pages_stream(fetches: DataFrame, base: str, checkpoint: str, cap: int = chains.CAP, once: bool = True):
     """Land kept pages as fetch rows arrive, independent of batch boundaries and arrival order.
 
-    Every batch appends its fetches of pages within the cap to a store of seen fetches, then
-    recomputes the kept pages of the chains the batch touched from everything seen so far and
-    writes them as that batch's version of those chains. A chain's landed pages are those of
+    Every batch appends its fetches of pages within the cap to a store of seen fetches
+    (partitioned by run date), then recomputes the kept pages of the chains the batch touched
+    from everything seen so far on those dates only, and writes them as that batch's version of
+    those chains. A chain's landed pages are those of
     the newest batch that touched it; a page is landed only when its chain up to it is known.
     """
     seen_path, landed_path = f"{base}/seen", f"{base}/landed"
@@ -122,12 +123,17 @@ def ingest_pages_stream(fetches: DataFrame, base: str, checkpoint: str, cap: int
         new = batch.where(F.col("page_no") >= 1)
         if cap > 0:
             new = new.where(F.col("page_no") <= cap)
-        new.select(*tables.FETCH_LOG_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
-        touched = new.select(*chains.CHAIN).distinct()
+        new = new.select(*tables.FETCH_LOG_SCHEMA.fieldNames()).persist()
+        new.write.mode("overwrite").partitionBy("run_date").parquet(f"{seen_path}/batch_id={batch_id}")
+        touched = new.select(*chains.CHAIN, "run_date").distinct()
+        dates = [r[0] for r in touched.select("run_date").distinct().collect()]
+        new.unpersist()
+        if not dates:
+            return
         seen_schema = T.StructType(list(tables.FETCH_LOG_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
         seen = spark.read.schema(seen_schema).parquet(seen_path)
-        seen = seen.where(F.col("batch_id") <= batch_id).drop("batch_id")
-        chain_rows = seen.join(touched, list(chains.CHAIN), "left_semi")
+        seen = seen.where(F.col("run_date").isin(dates) & (F.col("batch_id") <= batch_id)).drop("batch_id")
+        chain_rows = seen.join(touched.drop("run_date"), list(chains.CHAIN), "left_semi")
         kept = chains.with_kept(chain_rows, cap)
         out = kept.select(*LANDED_COLUMNS, "kept")
         out.write.mode("overwrite").partitionBy("run_date").parquet(f"{landed_path}/batch_id={batch_id}")
