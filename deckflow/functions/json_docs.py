@@ -37,21 +37,27 @@ def variant_cards(parsed: Column) -> Column:
     return F.try_variant_get(parsed, "$.cards", "array<variant>")
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a VARIANT value: array, boolean, float, integer, null, object or string.
+def json_type(value: Column, text: Column) -> Column:
+    """The JSON type of a value: array, boolean, float, integer, null, object or string.
 
-    A number is an integer when written without fraction or exponent; such numbers parse to an
-    integral type or to a decimal of scale 0.
+    ``value`` is the value as a VARIANT and ``text`` its JSON text. A number is an integer when
+    written without fraction or exponent; VARIANT drops that distinction (``2.0`` parses to
+    an integral decimal), so numbers are told apart by their text.
     """
     t = F.schema_of_variant(value)
+    number = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
     return (
         F.when(value.isNull() | (t == "VOID"), F.lit("null"))
         .when(t.startswith("OBJECT"), F.lit("object"))
         .when(t.startswith("ARRAY"), F.lit("array"))
         .when(t == "STRING", F.lit("string"))
         .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("float"))
+        .when(number & text.rlike(r"^-?[0-9]+$"), F.lit("integer"))
+        .when(number, F.lit("float"))
         .otherwise(F.lower(t))
     )
+
+
+def raw_cards(body: Column) -> Column:
+    """The elements of a page's ``cards`` array as JSON texts (null elements stay null)."""
+    return F.from_json(body, "struct<cards: array<string>>").getField("cards")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json_docs import is_json_object, json_type, parse_body, variant_cards
+from ..functions.json_docs import is_json_object, json_type, parse_body, raw_cards, variant_cards
 from ..operators import chains
 from ..operators.chains import CAP, distinct_fetches, is_ok
 from ..operators.sketches import quantiles
@@ -256,14 +256,22 @@ def link_chain_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def infer_record_schema(spark: SparkSession, root: str) -> DataFrame:
-    """The merged record schema of all valid fetched pages: keys, how often, which JSON types."""
+    """The merged record schema of all valid fetched pages: keys, how often, which JSON types.
+
+    Each record is read twice from its JSON text: as a VARIANT, which gives every value's JSON
+    type, and as a map of value texts, which tells integers from other numbers.
+    """
     f = distinct_fetches(tables.fetch_log(spark, root)).where(is_ok(F.col("status")) & is_json_object(F.col("body")))
-    recs = f.select(F.explode(variant_cards(parse_body(F.col("body")))).alias("rec"))
-    objects = recs.where(F.schema_of_variant("rec").startswith("OBJECT"))
-    fields = objects.select(F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("key", "value"))
+    recs = f.select(F.explode(raw_cards(F.col("body"))).alias("raw")).where(F.col("raw").isNotNull())
+    recs = recs.withColumn("rec", F.try_parse_json("raw")).where(F.schema_of_variant("rec").startswith("OBJECT"))
+    fields = recs.select(
+        F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("key", "value"),
+        F.from_json("raw", "map<string,string>").alias("texts"),
+    )
+    kind = json_type(F.col("value"), F.element_at(F.col("texts"), F.col("key")))
     return fields.groupBy(F.col("key").alias("field")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.array_sort(F.collect_set(json_type(F.col("value")))).alias("types"),
+        F.array_sort(F.collect_set(kind)).alias("types"),
     )
 
 

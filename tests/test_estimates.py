@@ -85,7 +85,9 @@ def json_kind(v):
     return "array" if isinstance(v, list) else "object"
 
 
-def test_record_schema_matches_python_json(spark, root):
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_record_schema_matches_python_json(spark, data_dir, sf):
+    root = f"{data_dir}/{sf}"
     bodies = duck("SELECT DISTINCT fetch_id, body FROM fetch_log WHERE status = 200", root)
     records, types = defaultdict(int), defaultdict(set)
     for _, body in bodies:
