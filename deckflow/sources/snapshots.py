@@ -48,11 +48,14 @@ def write_snapshots(df: DataFrame, root: str, date_col: str, dates: Iterable[dt.
     """Replace the snapshots of every date in ``dates`` with the rows of ``df`` carrying it.
 
     One job writes all dates that have rows, replacing exactly those dates; each date in
-    ``dates`` without rows then gets an empty snapshot.
+    ``dates`` without rows then gets an empty snapshot. The rows are rebalanced on the date
+    keys first, so AQE splits a date holding a large share of the rows over many tasks and
+    packs small dates into few files.
     """
     keyed = df.select(*[c for c in df.columns if c != date_col], *partition_keys(F.col(date_col)))
     (
-        keyed.write.mode("overwrite")
+        keyed.hint("rebalance", *KEYS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*KEYS)
         .format(fmt)

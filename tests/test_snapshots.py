@@ -69,3 +69,13 @@ def test_backfill_writes_empty_dates(spark, scratch):
     assert read(spark, scratch, D5) == [("x", "u")]
     assert read(spark, scratch, D6) == []
     assert F is not None
+
+
+def test_dated_reads_prune_folders(spark, scratch):
+    snapshots.write_snapshot(rows(spark, [("a", "1")]), scratch, D5)
+    snapshots.write_snapshot(rows(spark, [("b", "2")]), scratch, D6)
+    from pyspark.sql import functions as F
+    df = snapshots.read_snapshots(spark, scratch, curation.FINAL_SCHEMA).where(F.col("snapshot_date") == F.lit(D6))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    assert sorted((r.name, r.imageUrl) for r in df.collect()) == [("b", "2")]
