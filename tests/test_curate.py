@@ -1,5 +1,3 @@
-import json
-
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

@@ -1,5 +1,4 @@
 import json
-import os
 
 from deckflow.sources import paged_http
 
@@ -62,4 +61,3 @@ def test_link_header_parsing():
     h = '<https://x/cards?page=2>; rel="next", <https://x/cards?page=9>; rel="last"'
     assert paged_http.next_link(h) == "https://x/cards?page=2"
     assert paged_http.next_link(None) is None
-    assert os.sep
