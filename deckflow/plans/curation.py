@@ -68,10 +68,16 @@ def curate_snapshot(spark: SparkSession, root: str, date: dt.date | None = None,
 
 
 def backfill(raw: DataFrame, final_root: str) -> None:
-    """Replace the final snapshot of every raw snapshot date, empty ones included, in one job."""
-    dates = [r[0] for r in raw.select("snapshot_date").distinct().collect()]
+    """Replace the final snapshot of every raw snapshot date, empty ones included, in one job.
+
+    Dates without a kept record are found by counting kept elements per page, which needs no
+    explode; they get empty snapshots.
+    """
+    kept = F.coalesce(F.size(F.filter(F.col("cards"), kept_record)), F.lit(0))
+    per_date = raw.groupBy("snapshot_date").agg(F.sum(kept).alias("n"))
+    empty = [r[0] for r in per_date.where(F.col("n") == 0).collect()]
     rows = curated_rows(raw, keep=["snapshot_date"])
-    snapshots.write_snapshots(rows, final_root, "snapshot_date", dates)
+    snapshots.write_snapshots(rows, final_root, "snapshot_date", empty)
 
 
 def backfill_final_snapshots(spark: SparkSession, root: str, final_root: str | None = None) -> DataFrame:

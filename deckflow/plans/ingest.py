@@ -130,8 +130,7 @@ def ingest_all_runs(spark: SparkSession, root: str, cap: int = CAP, raw_root: st
     fetches = tables.fetch_log(spark, root)
     out = raw_root or fresh_dir(spark, "raw")
     winners = replay_winners(fetches, cap)
-    dates = [r[0] for r in winners.select("run_date").distinct().collect()]
-    snapshots.write_snapshots(winners.select("run_date", *RAW_SCHEMA.fieldNames()), out, "run_date", dates)
+    snapshots.write_snapshots(winners.select("run_date", *RAW_SCHEMA.fieldNames()), out, "run_date")
     snap = snapshots.read_snapshots(spark, out, RAW_SCHEMA)
     return snap.select(F.col("snapshot_date").alias("run_date"), "run_id", "feed", "page_no", "url")
 

@@ -43,14 +43,14 @@ def write_snapshot(df: DataFrame, root: str, d: dt.date, fmt: str = "parquet", s
     return True
 
 
-def write_snapshots(df: DataFrame, root: str, date_col: str, dates: Iterable[dt.date],
+def write_snapshots(df: DataFrame, root: str, date_col: str, empty_dates: Iterable[dt.date] = (),
                     fmt: str = "parquet") -> None:
-    """Replace the snapshots of every date in ``dates`` with the rows of ``df`` carrying it.
+    """Replace the snapshot of every date carried by ``df``, and of every date in ``empty_dates``.
 
     One job writes all dates that have rows, replacing exactly those dates; each date in
-    ``dates`` without rows then gets an empty snapshot. The rows are rebalanced on the date
-    keys first, so AQE splits a date holding a large share of the rows over many tasks and
-    packs small dates into few files.
+    ``empty_dates`` (dates known to have no rows) then gets an empty snapshot. The rows are
+    rebalanced on the date keys first, so AQE splits a date holding a large share of the rows
+    over many tasks and packs small dates into few files.
     """
     keyed = df.select(*[c for c in df.columns if c != date_col], *partition_keys(F.col(date_col)))
     (
@@ -61,9 +61,8 @@ def write_snapshots(df: DataFrame, root: str, date_col: str, dates: Iterable[dt.
         .format(fmt)
         .save(root)
     )
-    present = {r[0] for r in df.select(date_col).distinct().collect()}
     empty = df.drop(date_col).limit(0)
-    for d in sorted(set(dates) - present):
+    for d in sorted(set(empty_dates)):
         empty.write.mode("overwrite").format(fmt).save(leaf(root, d))
 
 
