@@ -28,18 +28,18 @@ def components(edges: DataFrame, right_vertices: DataFrame, left: str, right: st
     rounds = Rounds(edges.sparkSession, "components")
     e = rounds.keep(edges.select(left, right).distinct())
     labels = rounds.keep(right_vertices.select(right).distinct().withColumn("label", F.col(right)))
-    labels.count()
     for _ in range(max_rounds):
         left_min = e.join(labels, right).groupBy(left).agg(F.min("label").alias("llabel"))
-        pushed = e.join(left_min, left).select(right, F.col("llabel").alias("label"))
-        merged = labels.unionByName(pushed).groupBy(right).agg(F.min("label").alias("label"))
+        pushed = e.join(left_min, left).groupBy(right).agg(F.min("llabel").alias("plabel"))
+        merged = labels.join(pushed, right, "left").select(
+            right, F.col("label").alias("_old"), F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
+        )
         hop = merged.select(F.col(right).alias("_via"), F.col("label").alias("_hop"))
         jumped = merged.join(hop, merged["label"] == hop["_via"], "left").select(
-            right, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+            right, "_old", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
         )
-        jumped = rounds.keep(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), right).where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        written = rounds.keep(jumped.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"))
+        labels = written.select(right, "label")
+        if written.where("_changed").isEmpty():
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

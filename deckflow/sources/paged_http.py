@@ -4,7 +4,8 @@ Each seed URL starts a chain: the source GETs it (one request at a time, ``timeo
 no retry), and while the response has status 200 follows its ``next`` link (from the
 ``Link`` header, ``rel="next"``) until there is none, a URL repeats, a request fails, or
 ``maxPages`` pages have succeeded (``maxPages <= 0``: no cap). A chain is sequential by
-nature, so each chain is one input partition and many seeds fetch in parallel. One row per
+nature, so each chain is walked by one task; seeds are spread over ``numPartitions`` input
+partitions (default: one per seed, at most 1000), so many seeds fetch in parallel. One row per
 request made: ``feed, page_no, url, ok, status, next_url, error, body`` (body only when ok).
 
 ``file://`` URLs read a recorded response instead of the network: a JSON file
@@ -32,6 +33,7 @@ from collections.abc import Iterator
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "feed string, page_no int, url string, ok boolean, status int, next_url string, error string, body string"
+MAX_PARTITIONS = 1000
 _NEXT = re.compile(r'<([^>]*)>\s*;[^,]*\brel="?next"?', re.IGNORECASE)
 
 
@@ -82,10 +84,9 @@ def follow(feed: str, seed: str, max_pages: int, timeout: float) -> Iterator[tup
 
 
 class SeedPartition(InputPartition):
-    def __init__(self, feed: str, url: str):
-        super().__init__((feed, url))
-        self.feed = feed
-        self.url = url
+    def __init__(self, seeds: list[tuple[str, str]]):
+        super().__init__(seeds)
+        self.seeds = seeds
 
 
 def parse_seeds(value: str) -> list[tuple[str, str]]:
@@ -102,12 +103,15 @@ class PagedFeedReader(DataSourceReader):
         self.seeds = parse_seeds(options.get("seeds", "[]"))
         self.max_pages = int(options.get("maxPages", "5"))
         self.timeout = float(options.get("timeout", "10"))
+        self.num_partitions = int(options.get("numPartitions", str(min(len(self.seeds), MAX_PARTITIONS) or 1)))
 
     def partitions(self) -> list[InputPartition]:
-        return [SeedPartition(feed, url) for feed, url in self.seeds]
+        n = max(1, min(self.num_partitions, len(self.seeds)))
+        return [SeedPartition(self.seeds[i::n]) for i in range(n)] if self.seeds else []
 
     def read(self, partition: SeedPartition) -> Iterator[tuple]:
-        yield from follow(partition.feed, partition.url, self.max_pages, self.timeout)
+        for feed, url in partition.seeds:
+            yield from follow(feed, url, self.max_pages, self.timeout)
 
 
 class PagedFeedSource(DataSource):
@@ -125,3 +129,22 @@ class PagedFeedSource(DataSource):
 def register(spark) -> None:
     """Make ``spark.read.format("paged_http")`` available in this session."""
     spark.dataSource.register(PagedFeedSource)
+
+
+def fetch_feeds(seeds, max_pages: int = 5, timeout: float = 10.0):
+    """Fetch the chains of a DataFrame of seeds ``(feed, url)`` on executors.
+
+    For seed lists too large for an option: the seeds stay a DataFrame, Spark spreads them over
+    its partitions, and each task walks its seeds' chains one request at a time. Returns the
+    rows ``format("paged_http")`` returns.
+    """
+    import pandas as pd
+
+    columns = [f.split()[0] for f in SCHEMA.split(", ")]
+
+    def walk(batches):
+        for batch in batches:
+            rows = [r for feed, url in zip(batch["feed"], batch["url"]) for r in follow(feed, url, max_pages, timeout)]
+            yield pd.DataFrame(rows, columns=columns).astype({"page_no": "Int32", "status": "Int32"})
+
+    return seeds.select("feed", "url").mapInPandas(walk, SCHEMA)

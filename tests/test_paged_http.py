@@ -61,3 +61,14 @@ def test_link_header_parsing():
     h = '<https://x/cards?page=2>; rel="next", <https://x/cards?page=9>; rel="last"'
     assert paged_http.next_link(h) == "https://x/cards?page=2"
     assert paged_http.next_link(None) is None
+
+
+def test_seed_table_and_partitioned_seeds_fetch_the_same(spark, scratch):
+    seeds = [{"feed": f"f{i}", "url": write_feed(scratch, f"s{i}_", 3, fail_at=3 if i % 2 else None)} for i in range(5)]
+    paged_http.register(spark)
+    by_option = spark.read.format("paged_http").option("seeds", json.dumps(seeds)).option("numPartitions", "2").load()
+    table = spark.createDataFrame([(s["feed"], s["url"]) for s in seeds], "feed string, url string").repartition(3)
+    by_table = paged_http.fetch_feeds(table)
+    a = sorted((r.feed, r.page_no, r.ok, r.body) for r in by_option.collect())
+    b = sorted((r.feed, r.page_no, r.ok, r.body) for r in by_table.collect())
+    assert a == b and len(a) == 15
