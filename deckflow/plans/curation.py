@@ -20,7 +20,7 @@ from ..operators.curate import curated_rows, flatten_records as flatten, kept_re
 from ..operators.ranking import top_n_per_group
 from ..session import fresh_dir
 from ..sources import snapshots, tables
-from . import reference_sql as _R
+from . import expected_sql as _R
 
 FINAL_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("imageUrl", T.StringType())])
 STRING_FIELDS = ("id", "name", "imageUrl", "set", "number", "rarity", "manaCost", "text", "artist", "power", "toughness")
@@ -265,7 +265,7 @@ def card_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return pairs.join(labels, "imageUrl").select("name", "imageUrl", F.col("label").alias("cluster"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+# Expected-result SQL (DuckDB, tables as views under their names) for the jobs above.
 
 CURATE_SNAPSHOT_SQL = f"WITH {_R.CURATED} SELECT name, imageUrl FROM cur WHERE snapshot_date = {_R.LATEST_DATE}"
 

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL that states, for DuckDB over the catalog tables, what
+"""Shared fragments of the expected-result SQL that states, for DuckDB over the catalog tables, what
 several jobs return. The fragments are plain text; each job's module assembles its own query."""
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from ..operators.chains import CAP, distinct_fetches, is_ok
 from ..operators.sketches import quantiles
 from ..session import fresh_dir
 from ..sources import snapshots, tables
-from . import reference_sql as _R
+from . import expected_sql as _R
 
 PAGE_COLUMNS = ("run_id", "run_date", "feed", "page_no", "url", "body")
 RAW_SCHEMA = T.StructType(
@@ -305,7 +305,7 @@ def run_curated_counts(spark: SparkSession, root: str, cap: int = CAP) -> DataFr
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+# Expected-result SQL (DuckDB, tables as views under their names) for the jobs above.
 _OBJ = _R.json_object("body")
 
 INGEST_RUN_SQL = f"""

@@ -59,7 +59,7 @@ def approx_top_terms(spark: SparkSession, root: str, share: float = 0.01) -> Dat
     return heavy_hitters(req, "term", share).select("term", F.col("count").alias("est_requests"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the exact jobs above.
+# Expected-result SQL (DuckDB, tables as views under their names) for the exact jobs above.
 _REQ = "req AS (SELECT DISTINCT * FROM search_log)"
 
 SEARCH_TERM_COUNTS_DAILY_SQL = f"""

@@ -1,4 +1,4 @@
-"""Stream sources and the run-to-completion driver shared by the streaming jobs."""
+"""Stream sources and the run-to-completion helper shared by the streaming jobs."""
 
 from __future__ import annotations
 

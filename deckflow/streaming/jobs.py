@@ -11,7 +11,7 @@ from ..operators import chains
 from ..operators.curate import curated_rows
 from ..session import fresh_dir
 from ..sources import tables
-from ..plans import reference_sql as _R
+from ..plans import expected_sql as _R
 from .common import batch_writer, run_to_end, table_stream
 
 
@@ -161,7 +161,7 @@ def stream_ingest_pages(spark: SparkSession, root: str, work: str | None = None,
     return landed_pages(spark, base)
 
 
-# Reference SQL (DuckDB, tables as views under their names): what each stream holds at the end.
+# Expected-result SQL (DuckDB, tables as views under their names): what each stream holds at the end.
 STREAM_CURATE_PAGES_SQL = f"WITH {_R.CURATED} SELECT snapshot_date, name, imageUrl FROM cur"
 
 STREAM_SEARCH_COUNTS_SQL = """
