@@ -1,3 +1,4 @@
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,3 +53,14 @@ def test_narrow_read_schema_prunes_nested_columns(spark, data_dir):
 def test_fold_column_names(spark):
     df = spark.createDataFrame([("a", "b")], "name string, imageUrl string")
     assert fold_column_names(df).columns == ["name", "imageurl"]
+
+
+def test_result_does_not_depend_on_page_size(spark, data_dir):
+    raw = spark.read.schema(raw_pages_schema(NARROW_RECORD_SCHEMA)).parquet(f"{data_dir}/sf0.01/raw_pages.parquet")
+    want = sorted((tuple(r) for r in curated_rows(raw).collect()), key=repr)
+    records = raw.select("page_id", F.posexplode("cards").alias("pos", "rec"))
+    numbered = records.withColumn("i", F.row_number().over(Window.orderBy("page_id", "pos")))
+    for size in (1, 7, 250):
+        pages = numbered.groupBy(F.floor((F.col("i") - 1) / size).alias("p")).agg(F.collect_list("rec").alias("cards"))
+        got = sorted((tuple(r) for r in curated_rows(pages).collect()), key=repr)
+        assert got == want, size
