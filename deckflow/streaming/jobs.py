@@ -135,22 +135,25 @@ def ingest_pages_stream(fetches: DataFrame, base: str, checkpoint: str, cap: int
         seen = seen.where(F.col("run_date").isin(dates) & (F.col("batch_id") <= batch_id)).drop("batch_id")
         chain_rows = seen.join(touched.drop("run_date"), list(chains.CHAIN), "left_semi")
         kept = chains.with_kept(chain_rows, cap)
-        out = kept.select(*LANDED_COLUMNS, "kept")
+        out = kept.select(*LANDED_COLUMNS, "url", "body", "kept")
         out.write.mode("overwrite").partitionBy("run_date").parquet(f"{landed_path}/batch_id={batch_id}")
 
     w = fetches.writeStream.foreachBatch(land)
     return _trigger(w, checkpoint, once).start()
 
 
-def landed_pages(spark: SparkSession, base: str) -> DataFrame:
-    """The pages landed so far: per chain, the kept pages of the newest batch that touched it."""
-    schema = T.StructType([f for f in tables.FETCH_LOG_SCHEMA.fields if f.name in ("fetch_id", "run_id", "feed", "page_no")]
+def landed_pages(spark: SparkSession, base: str, with_bodies: bool = False) -> DataFrame:
+    """The pages landed so far: per chain, the kept pages of the newest batch that touched it.
+
+    ``with_bodies`` adds each landed page's url and body.
+    """
+    schema = T.StructType([f for f in tables.FETCH_LOG_SCHEMA.fields if f.name in ("fetch_id", "run_id", "feed", "page_no", "url", "body")]
                           + [T.StructField("kept", T.BooleanType()), T.StructField("batch_id", T.LongType()),
                              T.StructField("run_date", T.DateType())])
     versions = spark.read.schema(schema).parquet(f"{base}/landed")
     newest = F.max("batch_id").over(Window.partitionBy(*chains.CHAIN))
     current = versions.withColumn("_newest", newest).where((F.col("batch_id") == F.col("_newest")) & F.col("kept"))
-    return current.select(*LANDED_COLUMNS)
+    return current.select(*LANDED_COLUMNS, *(("url", "body") if with_bodies else ()))
 
 
 def stream_ingest_pages(spark: SparkSession, root: str, work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
