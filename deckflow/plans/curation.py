@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.arrays import count_where, is_empty_array, length_or_zero
 from ..functions.dates import day_end, partition_keys, snapshot_path, MICROS_PER_DAY
 from ..functions.widths import violates_width, WIDTH
 from ..operators.components import components
@@ -73,7 +74,7 @@ def backfill(raw: DataFrame, final_root: str) -> None:
     Dates without a kept record are found by counting kept elements per page, which needs no
     explode; they get empty snapshots.
     """
-    kept = F.coalesce(F.size(F.filter(F.col("cards"), kept_record)), F.lit(0))
+    kept = count_where(F.col("cards"), kept_record)
     per_date = raw.groupBy("snapshot_date").agg(F.sum(kept).alias("n"))
     empty = [r[0] for r in per_date.where(F.col("n") == 0).collect()]
     rows = curated_rows(raw, keep=["snapshot_date"])
@@ -117,7 +118,7 @@ def drop_reasons(spark: SparkSession, root: str) -> DataFrame:
     cards = F.col("cards")
 
     def n(pred):
-        return F.coalesce(F.size(F.filter(cards, pred)), F.lit(0))
+        return count_where(cards, pred)
 
     def img(x):
         return x.getField("imageUrl")
@@ -126,8 +127,8 @@ def drop_reasons(spark: SparkSession, root: str) -> DataFrame:
         "snapshot_date",
         "feed",
         F.when(cards.isNull(), 1).otherwise(0).alias("null_arrays"),
-        F.when(F.size(cards) == 0, 1).otherwise(0).alias("empty_arrays"),
-        F.when(cards.isNull(), 0).otherwise(F.size(cards)).alias("elements"),
+        F.when(is_empty_array(cards), 1).otherwise(0).alias("empty_arrays"),
+        length_or_zero(cards).alias("elements"),
         n(lambda x: x.isNull()).alias("null_elements"),
         n(lambda x: x.isNotNull() & img(x).isNull()).alias("no_image"),
         n(lambda x: x.isNotNull() & (img(x) == "")).alias("empty_image"),
@@ -238,7 +239,7 @@ def publishable_dates(spark: SparkSession, root: str, width: int = WIDTH) -> Dat
 
     per_page = raw.select(
         "snapshot_date",
-        F.coalesce(F.size(kept), F.lit(0)).alias("n"),
+        length_or_zero(kept).alias("n"),
         F.coalesce(F.aggregate(kept, F.lit(0), lambda acc, x: acc + fails(x)), F.lit(0)).alias("f"),
     )
     agg = per_page.groupBy("snapshot_date").agg(

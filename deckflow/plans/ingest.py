@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.arrays import count_where
 from ..functions.json_docs import is_json_object, json_type, parse_body, raw_cards, variant_cards
 from ..operators import chains
 from ..operators.chains import CAP, distinct_fetches, is_ok
@@ -284,8 +285,8 @@ def run_curated_counts(spark: SparkSession, root: str, cap: int = CAP) -> DataFr
         "run_id", valid.alias("valid"), cards.alias("cards")
     ).select(
         "run_id", "valid",
-        F.coalesce(F.size(F.filter("cards", lambda x: ~F.is_variant_null(x))), F.lit(0)).alias("records"),
-        F.coalesce(F.size(F.filter("cards", lambda x: F.coalesce(F.try_variant_get(x, "$.imageUrl", "string") != "", F.lit(False)))), F.lit(0)).alias("curated"),
+        count_where(F.col("cards"), lambda x: ~F.is_variant_null(x)).alias("records"),
+        count_where(F.col("cards"), lambda x: F.coalesce(F.try_variant_get(x, "$.imageUrl", "string") != "", F.lit(False))).alias("curated"),
     )
     per_run = per_page.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("kept_pages"),

@@ -64,3 +64,18 @@ def test_result_does_not_depend_on_page_size(spark, data_dir):
         pages = numbered.groupBy(F.floor((F.col("i") - 1) / size).alias("p")).agg(F.collect_list("rec").alias("cards"))
         got = sorted((tuple(r) for r in curated_rows(pages).collect()), key=repr)
         assert got == want, size
+
+
+def test_array_counts_are_zero_for_null_arrays_without_ansi(spark):
+    from deckflow.functions.arrays import count_where, is_empty_array, length_or_zero
+    df = spark.createDataFrame([(None,), ([],), ([1, None, 3],)], "a array<int>")
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("false", "true"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            got = [tuple(r) for r in df.select(
+                length_or_zero(F.col("a")), count_where(F.col("a"), lambda x: x.isNull()), is_empty_array(F.col("a"))
+            ).collect()]
+            assert got == [(0, 0, False), (0, 0, True), (3, 1, False)], ansi
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
