@@ -10,6 +10,7 @@ date's earlier snapshot in place.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from ..session import fresh_dir
 from ..sources import snapshots, tables
 from . import expected_sql as _R
 
+log = logging.getLogger(__name__)
+
 PAGE_COLUMNS = ("run_id", "run_date", "feed", "page_no", "url", "body")
 RAW_SCHEMA = T.StructType(
     [
@@ -99,9 +102,11 @@ def ingest_run(spark: SparkSession, root: str, run_id: int | None = None, cap: i
     out = raw_root or fresh_dir(spark, "raw")
     try:
         kept = ingest(fetches, rid, out, cap)
-    except InvalidPage:
+    except InvalidPage as e:
+        log.warning("ingest of run %s failed, nothing written: %s", rid, e)
         return _empty_pages(spark)
     if kept is None:
+        log.info("run %s kept no page; the earlier raw snapshot stays", rid)
         return _empty_pages(spark)
     return read_raw_snapshot(spark, out, kept.select("run_date").first()[0])
 
