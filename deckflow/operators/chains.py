@@ -89,6 +89,13 @@ def pages_before_failure(fetches: DataFrame) -> DataFrame:
     return f.where(is_ok(F.col("status")) & (F.col("_fail").isNull() | (F.col("page_no") < F.col("_fail")))).drop("_fail")
 
 
+def before_first_failure(pages: DataFrame, group: Sequence[str] = ("feed",)) -> DataFrame:
+    """Rows of a page scan (``ok``, ``page_no``) that come before the first failed page of their group."""
+    first_fail = F.min(F.when(~F.coalesce(F.col("ok"), F.lit(False)), F.col("page_no"))).over(Window.partitionBy(*group))
+    cut = pages.withColumn("_fail", first_fail)
+    return cut.where(F.col("ok") & (F.col("_fail").isNull() | (F.col("page_no") < F.col("_fail")))).drop("_fail")
+
+
 def page_cap(fetches: DataFrame, cap: int = CAP) -> DataFrame:
     """Fetches of the first ``cap`` pages of every chain, whatever their status (all if cap <= 0)."""
     f = distinct_fetches(fetches)

@@ -8,6 +8,11 @@ nature, so each chain is walked by one task; seeds are spread over ``numPartitio
 partitions (default: one per seed, at most 1000), so many seeds fetch in parallel. One row per
 request made: ``feed, page_no, url, ok, status, next_url, error, body`` (body only when ok).
 
+With ``urlTemplate`` (a URL holding ``{page}``) and a positive ``maxPages`` the source fetches
+pages 1 to ``maxPages`` of one feed (named by ``feed``) independently and in parallel, spread
+over ``numPartitions`` page ranges; it may fetch past a failure, so cut the landed rows with
+``operators.chains.before_first_failure``.
+
 ``file://`` URLs read a recorded response instead of the network: a JSON file
 ``{"status": ..., "next": ..., "body": ...}``; a missing file fails like a connection error.
 
@@ -98,18 +103,46 @@ def parse_seeds(value: str) -> list[tuple[str, str]]:
     return [(u.strip(), u.strip()) for u in value.split(",") if u.strip()]
 
 
+class PageRangePartition(InputPartition):
+    def __init__(self, first: int, last: int):
+        super().__init__((first, last))
+        self.first = first
+        self.last = last
+
+
+def fetch_pages(feed: str, template: str, first: int, last: int, timeout: float) -> Iterator[tuple]:
+    """Fetch pages ``first..last`` of a ``{page}`` URL template, each on its own, yielding a row per page."""
+    for page_no in range(first, last + 1):
+        url = template.replace("{page}", str(page_no))
+        status, nxt, body, error = fetch(url, timeout)
+        ok = status == 200
+        yield feed, page_no, url, ok, status, nxt, error, body if ok else None
+
+
 class PagedFeedReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.seeds = parse_seeds(options.get("seeds", "[]"))
+        self.template = options.get("urlTemplate")
+        self.feed = options.get("feed", "feed")
         self.max_pages = int(options.get("maxPages", "5"))
         self.timeout = float(options.get("timeout", "10"))
-        self.num_partitions = int(options.get("numPartitions", str(min(len(self.seeds), MAX_PARTITIONS) or 1)))
+        if self.template is not None and ("{page}" not in self.template or self.max_pages <= 0):
+            raise ValueError("urlTemplate needs a {page} placeholder and a positive maxPages")
+        count = self.max_pages if self.template is not None else len(self.seeds)
+        self.num_partitions = int(options.get("numPartitions", str(min(count, MAX_PARTITIONS) or 1)))
 
     def partitions(self) -> list[InputPartition]:
+        if self.template is not None:
+            n = max(1, min(self.num_partitions, self.max_pages))
+            bounds = [self.max_pages * i // n for i in range(n + 1)]
+            return [PageRangePartition(bounds[i] + 1, bounds[i + 1]) for i in range(n)]
         n = max(1, min(self.num_partitions, len(self.seeds)))
         return [SeedPartition(self.seeds[i::n]) for i in range(n)] if self.seeds else []
 
-    def read(self, partition: SeedPartition) -> Iterator[tuple]:
+    def read(self, partition) -> Iterator[tuple]:
+        if isinstance(partition, PageRangePartition):
+            yield from fetch_pages(self.feed, self.template, partition.first, partition.last, self.timeout)
+            return
         for feed, url in partition.seeds:
             yield from follow(feed, url, self.max_pages, self.timeout)
 

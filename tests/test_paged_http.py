@@ -72,3 +72,21 @@ def test_seed_table_and_partitioned_seeds_fetch_the_same(spark, scratch):
     a = sorted((r.feed, r.page_no, r.ok, r.body) for r in by_option.collect())
     b = sorted((r.feed, r.page_no, r.ok, r.body) for r in by_table.collect())
     assert a == b and len(a) == 15
+
+
+def test_url_template_fetches_pages_in_parallel_and_cuts_at_failure(spark, scratch):
+    from deckflow.operators.chains import before_first_failure
+    write_feed(scratch, "t", 6, fail_at=4)
+    paged_http.register(spark)
+    df = (spark.read.format("paged_http").option("urlTemplate", f"file://{scratch}/t{{page}}.json")
+          .option("feed", "cards").option("maxPages", "7").option("numPartitions", "3").load())
+    assert df.rdd.getNumPartitions() == 3
+    assert sorted((r.page_no, r.ok) for r in df.collect()) == [(1, True), (2, True), (3, True), (4, False), (5, True), (6, True), (7, False)]
+    assert sorted(r.page_no for r in before_first_failure(df).collect()) == [1, 2, 3]
+
+
+def test_url_template_needs_a_cap(spark, scratch):
+    import pytest
+    paged_http.register(spark)
+    with pytest.raises(Exception):
+        spark.read.format("paged_http").option("urlTemplate", f"file://{scratch}/t{{page}}.json").option("maxPages", "0").load().collect()
