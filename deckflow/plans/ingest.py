@@ -273,7 +273,7 @@ def infer_record_schema(spark: SparkSession, root: str) -> DataFrame:
         F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("key", "value"),
         F.from_json("raw", "map<string,string>").alias("texts"),
     )
-    kind = json_type(F.col("value"), F.element_at(F.col("texts"), F.col("key")))
+    kind = json_type(F.col("value"), F.try_element_at(F.col("texts"), F.col("key")))
     return fields.groupBy(F.col("key").alias("field")).agg(
         F.count(F.lit(1)).alias("records"),
         F.array_sort(F.collect_set(kind)).alias("types"),
