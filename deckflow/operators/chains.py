@@ -110,6 +110,8 @@ def walk_links(starts: DataFrame, jump: DataFrame, keys: Sequence[str], graph_ke
     being part of ``keys`` or not); ``jump`` holds ``graph_keys + url + to``, one link per url.
     Returns ``keys + graph_keys + url + position``, 1-based, with each url placed at its first
     visit, so the walk ends at a url already placed. With ``limit > 0`` no position exceeds it.
+    The walk stops as soon as a round places nothing new or no link path of the next jump
+    length exists.
 
     Positions are found by pointer doubling: round i extends the placed urls by jumps of 2**i
     links and squares the jump table, so a chain of length L needs about log2(L) rounds of
@@ -136,6 +138,8 @@ def walk_links(starts: DataFrame, jump: DataFrame, keys: Sequence[str], graph_ke
         size = new_size
         squared = jump.select(*graph_keys, F.col("url").alias("to"), F.col("to").alias("to2"))
         jump = rounds.keep(jump.join(squared, [*graph_keys, "to"]).select(*graph_keys, "url", F.col("to2").alias("to")))
+        if jump.isEmpty():
+            return placed
         step *= 2
     raise RuntimeError(f"link walk did not settle in {max_rounds} rounds")
 

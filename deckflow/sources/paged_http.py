@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -159,8 +160,16 @@ class PagedFeedSource(DataSource):
         return PagedFeedReader(self.options)
 
 
+def _send_by_value() -> None:
+    """Pickle this module's code by value, so executors need not have the package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def register(spark) -> None:
     """Make ``spark.read.format("paged_http")`` available in this session."""
+    _send_by_value()
     spark.dataSource.register(PagedFeedSource)
 
 
@@ -173,6 +182,7 @@ def fetch_feeds(seeds, max_pages: int = 5, timeout: float = 10.0):
     """
     import pandas as pd
 
+    _send_by_value()
     columns = [f.split()[0] for f in SCHEMA.split(", ")]
 
     def walk(batches):
