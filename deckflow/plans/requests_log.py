@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import seconds_between, utc_day
-from ..operators.ranking import top_n_per_group
+from ..operators.ranking import top_n
 from ..operators.sketches import heavy_hitters
 from ..sources import tables
 from .searching import requests
@@ -29,8 +29,7 @@ def top_search_terms(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The ``n`` most requested terms (null and '' excluded), ties by term."""
     req = requests(spark, root).where(F.col("term").isNotNull() & (F.col("term") != ""))
     counts = req.groupBy("term").agg(F.count(F.lit(1)).alias("requests"))
-    counts = counts.withColumn("_g", F.lit(0))
-    ranked = top_n_per_group(counts, ["_g"], [F.col("requests").desc(), F.col("term")], n, salt_cols=["term"])
+    ranked = top_n(counts, [F.col("requests").desc(), F.col("term")], n)
     return ranked.select(F.col("rank").cast("int"), "term", "requests")
 
 
