@@ -152,7 +152,7 @@ def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
 def top_card_names(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Per snapshot date, the ``n`` names with the most curated rows (ties by name)."""
     counts = _curated(spark, root).groupBy("snapshot_date", "name").agg(F.count(F.lit(1)).alias("n_rows"))
-    ranked = top_n_per_group(counts, ["snapshot_date"], [F.col("n_rows").desc(), F.col("name")], n, salt_cols=["name"])
+    ranked = top_n_per_group(counts, ["snapshot_date"], [F.col("n_rows").desc(), F.col("name")], n)
     return ranked.select("snapshot_date", F.col("rank").cast("int"), "name", "n_rows")
 
 
