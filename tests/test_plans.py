@@ -40,3 +40,12 @@ def test_chain_rules_take_one_shuffle(spark, data_dir):
 def test_body_is_not_read_when_unused(spark, data_dir):
     p = plan(ingest.pages_before_failure(spark, f"{data_dir}/sf0.001"))
     assert "body" not in p.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_top_k_per_term_is_combined_map_side(spark, data_dir):
+    from deckflow.operators import search
+    root = f"{data_dir}/sf0.001"
+    p = plan(search.answer_terms(tables.search_log(spark, root).select("term"), tables.card_table(spark, root)))
+    lines = [line for line in p.splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
+    first_limit = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line)
+    assert any("Exchange" in line for line in lines[first_limit + 1:]), "a group limit runs before the shuffle"
