@@ -47,5 +47,8 @@ def test_top_k_per_term_is_combined_map_side(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     p = plan(search.answer_terms(tables.search_log(spark, root).select("term"), tables.card_table(spark, root)))
     lines = [line for line in p.splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
-    first_limit = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line)
-    assert any("Exchange" in line for line in lines[first_limit + 1:]), "a group limit runs before the shuffle"
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert len(limits) >= 2
+    # The plan prints parents first: a limit printed after an exchange runs before that shuffle.
+    assert any(e < lim for e in exchanges for lim in limits)
