@@ -79,3 +79,15 @@ def test_array_counts_are_zero_for_null_arrays_without_ansi(spark):
             assert got == [(0, 0, False), (0, 0, True), (3, 1, False)], ansi
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_building_blocks_follow_the_curation_rules(spark):
+    from deckflow.operators.curate import expand_struct, fill_strings, require_nonempty
+    exploded = explode_records(pages_df(spark), alias="rec")
+    flat = expand_struct(exploded.where("rec is not null"), "rec")
+    assert {"name", "imageUrl", "cmc", "variants"} <= set(flat.columns)
+    filled = fill_strings(flat.select("name", "imageUrl", "cmc"))
+    assert filled.where("name is null or imageUrl is null").count() == 0
+    assert filled.where("cmc is null").count() == flat.where("cmc is null").count()
+    kept = sorted(tuple(r) for r in require_nonempty(filled, ["imageUrl"]).select("name", "imageUrl").collect())
+    assert kept == EXPECTED
