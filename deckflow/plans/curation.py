@@ -17,7 +17,7 @@ from ..functions.arrays import count_where, is_empty_array, length_or_zero
 from ..functions.dates import day_end, partition_keys, snapshot_path, MICROS_PER_DAY
 from ..functions.widths import violates_width, WIDTH
 from ..operators.components import components
-from ..operators.curate import curated_rows, flatten_records as flatten, kept_record
+from ..operators.curate import curated_rows, explode_records, flatten_records as flatten, kept_record
 from ..operators.ranking import top_n_per_group
 from ..session import fresh_dir
 from ..sources import snapshots, tables
@@ -254,6 +254,27 @@ def approx_distinct_names(spark: SparkSession, root: str, rsd: float = 0.01) ->
     return cur.groupBy("snapshot_date").agg(F.approx_count_distinct("name", rsd).alias("distinct_names"))
 
 
+def field_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot date and record field: records (non-null array elements), how many carry
+    the field with a non-null value, and that share; a feed that drops a field shows at once.
+
+    One aggregation counts every field per date; the counts are then unpivoted into one row per
+    field.
+    """
+    raw = tables.raw_pages(spark, root, tables.RECORD_SCHEMA)
+    recs = explode_records(raw, keep=["snapshot_date"]).where(F.col("rec").isNotNull())
+    fields = list(tables.RECORD_SCHEMA.fieldNames())
+    counts = recs.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("records"), *[F.count(F.col(f"rec.{f}")).alias(f"_{f}") for f in fields]
+    )
+    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_{f}").alias("present")) for f in fields]))
+    long = counts.select("snapshot_date", "records", pairs.alias("p"))
+    return long.select(
+        "snapshot_date", F.col("p.field").alias("field"), "records", F.col("p.present").alias("present"),
+        (F.col("p.present") / F.col("records")).alias("share"),
+    )
+
+
 def card_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Distinct curated (name, image) pairs grouped into identities sharing names or images.
 
@@ -405,3 +426,19 @@ reach(u, v) AS (SELECT DISTINCT imageUrl, imageUrl FROM pairs UNION SELECT r.u,
 label AS (SELECT u, min(v) AS cluster FROM reach GROUP BY u)
 SELECT p.name, p.imageUrl, l.cluster FROM pairs p JOIN label l ON l.u = p.imageUrl
 """
+
+FIELD_COMPLETENESS_SQL = """
+WITH e AS (SELECT snapshot_date, unnest(cards) AS r FROM raw_pages),
+recs AS (SELECT * FROM e WHERE r IS NOT NULL),
+c AS (
+  SELECT snapshot_date, count(*) AS records,
+         count(r.id) AS id, count(r.name) AS name, count(r.imageUrl) AS imageUrl, count(r.set) AS "set",
+         count(r.number) AS number, count(r.rarity) AS rarity, count(r.types) AS types, count(r.colors) AS colors,
+         count(r.manaCost) AS manaCost, count(r.cmc) AS cmc, count(r.text) AS text, count(r.artist) AS artist,
+         count(r.power) AS power, count(r.toughness) AS toughness, count(r.variants) AS variants
+  FROM recs GROUP BY snapshot_date
+),
+u AS (UNPIVOT c ON id, name, imageUrl, "set", number, rarity, types, colors, manaCost, cmc, text, artist, power, toughness, variants
+      INTO NAME field VALUE present)
+SELECT snapshot_date, field, records, present, present / records AS share FROM u
+"""
