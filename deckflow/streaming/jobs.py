@@ -15,16 +15,20 @@ from ..plans import expected_sql as _R
 from .common import batch_writer, run_to_end, table_stream
 
 
-def _trigger(writer, checkpoint: str, once: bool):
+INTERVAL = "10 seconds"
+
+
+def _trigger(writer, checkpoint: str, once: bool, interval: str = INTERVAL):
+    """Run once over everything available, or continuously every ``interval``."""
     writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
 
 
-def curate_pages_stream(pages: DataFrame, out: str, checkpoint: str, once: bool = True):
+def curate_pages_stream(pages: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = INTERVAL):
     """Curate raw pages as they land, appending final rows partitioned by snapshot date."""
     rows = curated_rows(pages, keep=["snapshot_date"])
     w = rows.writeStream.format("parquet").option("path", out).partitionBy("snapshot_date").outputMode("append")
-    return _trigger(w, checkpoint, once).start()
+    return _trigger(w, checkpoint, once, interval).start()
 
 
 def stream_curate_pages(spark: SparkSession, root: str, work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,7 +41,7 @@ def stream_curate_pages(spark: SparkSession, root: str, work: str | None = None,
     return spark.read.schema(schema).parquet(f"{base}/final").select("snapshot_date", "name", "imageUrl")
 
 
-def search_counts_stream(log: DataFrame, out: str, checkpoint: str, once: bool = True):
+def search_counts_stream(log: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = INTERVAL):
     """Hourly request counts per exact term; each batch writes the counts it changed.
 
     Requests are deduplicated by id with no watermark, so a copy counts once however late it
@@ -50,7 +54,7 @@ def search_counts_stream(log: DataFrame, out: str, checkpoint: str, once: bool =
         .agg(F.count(F.lit(1)).alias("requests"))
     )
     w = counts.writeStream.outputMode("update").foreachBatch(batch_writer(out))
-    return _trigger(w, checkpoint, once).start()
+    return _trigger(w, checkpoint, once, interval).start()
 
 
 def latest_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -70,10 +74,10 @@ def stream_search_counts(spark: SparkSession, root: str, work: str | None = None
     return latest_counts(spark, f"{base}/counts")
 
 
-def dedup_requests_stream(log: DataFrame, out: str, checkpoint: str, once: bool = True):
+def dedup_requests_stream(log: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = INTERVAL):
     """Append each request once to the cleaned log; copies are dropped however late."""
     w = log.dropDuplicates(["request_id"]).writeStream.format("parquet").option("path", out).outputMode("append")
-    return _trigger(w, checkpoint, once).start()
+    return _trigger(w, checkpoint, once, interval).start()
 
 
 def stream_dedup_requests(spark: SparkSession, root: str, work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,7 +88,7 @@ def stream_dedup_requests(spark: SparkSession, root: str, work: str | None = Non
     return spark.read.schema(tables.SEARCH_LOG_SCHEMA).parquet(f"{base}/requests")
 
 
-def failed_tasks_stream(runs: DataFrame, out: str, checkpoint: str, once: bool = True):
+def failed_tasks_stream(runs: DataFrame, out: str, checkpoint: str, once: bool = True, interval: str = INTERVAL):
     """Append one alert per failed task try; a repeated row raises no second alert."""
     alerts = (
         runs.where(F.col("state") == "failed")
@@ -92,7 +96,7 @@ def failed_tasks_stream(runs: DataFrame, out: str, checkpoint: str, once: bool =
         .select("run_id", "logical_date", "task", "try_number", "started_at", "ended_at")
     )
     w = alerts.writeStream.format("parquet").option("path", out).outputMode("append")
-    return _trigger(w, checkpoint, once).start()
+    return _trigger(w, checkpoint, once, interval).start()
 
 
 def stream_failed_tasks(spark: SparkSession, root: str, work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -107,7 +111,8 @@ def stream_failed_tasks(spark: SparkSession, root: str, work: str | None = None,
 LANDED_COLUMNS = ("fetch_id", "run_id", "run_date", "feed", "page_no")
 
 
-def ingest_pages_stream(fetches: DataFrame, base: str, checkpoint: str, cap: int = chains.CAP, once: bool = True):
+def ingest_pages_stream(fetches: DataFrame, base: str, checkpoint: str, cap: int = chains.CAP, once: bool = True,
+                        interval: str = INTERVAL):
     """Land kept pages as fetch rows arrive, independent of batch boundaries and arrival order.
 
     Every batch appends its fetches of pages within the cap to a store of seen fetches
@@ -139,7 +144,7 @@ def ingest_pages_stream(fetches: DataFrame, base: str, checkpoint: str, cap: int
         out.write.mode("overwrite").partitionBy("run_date").parquet(f"{landed_path}/batch_id={batch_id}")
 
     w = fetches.writeStream.foreachBatch(land)
-    return _trigger(w, checkpoint, once).start()
+    return _trigger(w, checkpoint, once, interval).start()
 
 
 def landed_pages(spark: SparkSession, base: str, with_bodies: bool = False) -> DataFrame:

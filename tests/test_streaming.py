@@ -61,3 +61,20 @@ def test_ingest_stream_does_not_depend_on_arrival(spark, data_dir, scratch, seed
     out = jobs.stream_ingest_pages(spark, f"{scratch}/root", work=work, max_files_per_trigger=1)
     want = chains.kept_pages(src)
     assert bag(out, ["fetch_id", "run_id", "feed", "page_no"]) == bag(want, ["fetch_id", "run_id", "feed", "page_no"])
+
+
+def test_continuous_curation_resumes_from_its_checkpoint(spark, data_dir, scratch):
+    from deckflow.streaming.common import table_stream
+    schema = tables.raw_pages_schema(tables.NARROW_RECORD_SCHEMA)
+    out, ck = f"{scratch}/final", f"{scratch}/ck"
+    for part in (0, 1):
+        split_copy(spark, data_dir, scratch, "raw_pages", part)
+        pages = table_stream(spark, f"{scratch}/root", "raw_pages", schema, max_files_per_trigger=1)
+        query = jobs.curate_pages_stream(pages, out, ck, once=False, interval="1 second")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    raw = spark.read.schema(schema).parquet(f"{data_dir}/sf0.01/raw_pages.parquet")
+    got = spark.read.parquet(out)
+    assert bag(got, ["snapshot_date", "name", "imageUrl"]) == bag(curated_rows(raw, keep=["snapshot_date"]), ["snapshot_date", "name", "imageUrl"])
