@@ -6,7 +6,9 @@ smallest label of its right neighbours and sends that back to the right vertices
 replaces each label by its own label's label, halving the length of label chains. Rounds
 repeat until no label changes, so the result is exact however long the paths. Each round's
 labels are written to the shared folder and read back, which cuts the lineage, so a lost
-executor costs at most one round. Edges are deduplicated first, so a hub vertex costs one row per neighbour.
+executor costs at most one round. Edges are deduplicated first, so a hub vertex costs one row
+per neighbour. In a giant component most labels are equal, so the jump join meets one hot key
+with a single row on its other side, which AQE splits or Spark broadcasts.
 """
 
 from __future__ import annotations
