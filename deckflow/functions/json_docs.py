@@ -20,14 +20,18 @@ def parse_body(body: Column) -> Column:
 def is_json_object(body: Column) -> Column:
     """True when ``body`` is one complete JSON object (``{}`` counts); false for null.
 
-    ``try_parse_json`` rejects malformed and truncated text; the brace check rejects other JSON
-    values and text after a complete value.
+    ``try_parse_json`` rejects malformed and truncated text and gives the value's type; the
+    brace check rejects other JSON values and most text after a complete value; counting the
+    elements of ``[body]`` rejects a second value after the first (``{…}{…}``, ``{…},{…}``),
+    since a missing comma between array elements is a parse error.
     """
     parsed = F.try_parse_json(body)
+    single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     return F.coalesce(
         parsed.isNotNull()
         & F.schema_of_variant(parsed).startswith("OBJECT")
-        & body.rlike(_BRACED),
+        & body.rlike(_BRACED)
+        & single,
         F.lit(False),
     )
 
