@@ -20,13 +20,16 @@ def parse_body(body: Column) -> Column:
 def is_json_object(body: Column) -> Column:
     """True when ``body`` is one complete JSON object (``{}`` counts); false for null.
 
-    ``try_parse_json`` rejects malformed and truncated text and gives the value's type; the
-    brace check rejects other JSON values and most text after a complete value; counting the
-    elements of ``[body]`` rejects a second value after the first (``{…}{…}``, ``{…},{…}``),
-    since a missing comma between array elements is a parse error.
+    ``try_parse_json`` rejects malformed and truncated text and gives the value's type, but
+    stops reading after the first value. Text after it is caught by counting array elements:
+    ``[body]`` has exactly one element and ``[body,0]`` exactly two only when nothing but
+    white space follows the first value (a second value is a parse error or an extra element,
+    and a ``]`` ends the array early).
     """
     parsed = F.try_parse_json(body)
-    single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    one = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    two = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    single = one & two
     return F.coalesce(
         parsed.isNotNull()
         & F.schema_of_variant(parsed).startswith("OBJECT")
