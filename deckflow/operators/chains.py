@@ -127,18 +127,25 @@ def walk_links(starts: DataFrame, jump: DataFrame, keys: Sequence[str], graph_ke
     step = 1
     for _ in range(max_rounds):
         if limit > 0 and step >= limit:
+            rounds.release(jump)
             return placed
         moved = placed.join(jump, on).select(*cols, F.col("to").alias("url"), (F.col("position") + step).alias("position"))
         if limit > 0:
             moved = moved.where(F.col("position") <= limit)
+        previous = placed
         placed = rounds.keep(placed.unionByName(moved).groupBy(*cols, "url").agg(F.min("position").alias("position")))
+        rounds.release(previous)
         new_size = placed.count()
         if new_size == size:
+            rounds.release(jump)
             return placed
         size = new_size
         squared = jump.select(*graph_keys, F.col("url").alias("to"), F.col("to").alias("to2"))
+        previous = jump
         jump = rounds.keep(jump.join(squared, [*graph_keys, "to"]).select(*graph_keys, "url", F.col("to2").alias("to")))
+        rounds.release(previous)
         if jump.isEmpty():
+            rounds.release(jump)
             return placed
         step *= 2
     raise RuntimeError(f"link walk did not settle in {max_rounds} rounds")

@@ -6,7 +6,7 @@ smallest label of its right neighbours and sends that back to the right vertices
 replaces each label by its own label's label, halving the length of label chains. Rounds
 repeat until no label changes, so the result is exact however long the paths. Each round's
 labels are written to the shared folder and read back, which cuts the lineage, so a lost
-executor costs at most one round. Edges are deduplicated first, so a hub vertex costs one row
+executor costs at most one round; a round's input folder is removed once its output is written. Edges are deduplicated first, so a hub vertex costs one row
 per neighbour. In a giant component most labels are equal, so the jump join meets one hot key
 with a single row on its other side, which AQE splits or Spark broadcasts.
 """
@@ -30,6 +30,7 @@ def components(edges: DataFrame, right_vertices: DataFrame, left: str, right: st
     rounds = Rounds(edges.sparkSession, "components")
     e = rounds.keep(edges.select(left, right).distinct())
     labels = rounds.keep(right_vertices.select(right).distinct().withColumn("label", F.col(right)))
+    source = labels
     for _ in range(max_rounds):
         left_min = e.join(labels, right).groupBy(left).agg(F.min("label").alias("llabel"))
         pushed = e.join(left_min, left).groupBy(right).agg(F.min("llabel").alias("plabel"))
@@ -41,7 +42,10 @@ def components(edges: DataFrame, right_vertices: DataFrame, left: str, right: st
             right, "_old", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
         )
         written = rounds.keep(jumped.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"))
+        rounds.release(source)
+        source = written
         labels = written.select(right, "label")
         if written.where("_changed").isEmpty():
+            rounds.release(e)
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

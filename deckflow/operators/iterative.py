@@ -3,9 +3,9 @@
 An iteration that feeds each round's result into the next would grow its logical plan every
 round (a self-join doubles it). Each round's result is therefore written as Parquet to a
 folder of its own under the shared folder and read back: the next round starts from a plain
-scan, the lineage is cut, and a lost executor costs at most the current round. The folders
-stay under the shared folder, like checkpoint files, because the returned DataFrame reads
-the last round from them.
+scan, the lineage is cut, and a lost executor costs at most the current round. Once a newer
+round is written, the folders it replaced are removed, so storage holds about two rounds at
+a time; the last round's folder stays, because the returned DataFrame reads from it.
 """
 
 from __future__ import annotations
@@ -16,15 +16,27 @@ from ..session import fresh_dir
 
 
 class Rounds:
-    """Writes each round's DataFrames to its own folder and reads them back."""
+    """Writes each round's DataFrames to its own folder, reads them back, and removes replaced ones."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.base = fresh_dir(spark, name)
         self._n = 0
+        self._paths: dict[int, str] = {}
 
     def keep(self, df: DataFrame) -> DataFrame:
         path = f"{self.base}/{self._n}"
         self._n += 1
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        out = self.spark.read.parquet(path)
+        self._paths[id(out)] = path
+        return out
+
+    def release(self, df: DataFrame) -> None:
+        """Remove the folder ``df`` was read from; only call once nothing will read ``df`` again."""
+        path = self._paths.pop(id(df), None)
+        if path is None:
+            return
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
