@@ -37,3 +37,17 @@ def test_components_match_union_find(spark):
         v = spark.createDataFrame([(x,) for x in vertices], "imageUrl string")
         got = {r.imageUrl: r.label for r in components(e, v, "name", "imageUrl").collect()}
         assert got == union_find_labels(edges, vertices)
+
+
+def test_only_the_last_round_stays_on_disk(spark):
+    import glob
+    import os
+    from deckflow.session import local_path, shared_dir
+    before = set(glob.glob(f"{local_path(shared_dir(spark))}/components-*"))
+    edges = [("n1", "u1"), ("n1", "u2"), ("n2", "u2"), ("n2", "u3"), ("n3", "u4")]
+    e = spark.createDataFrame(edges, "name string, imageUrl string")
+    labels = components(e, e.select("imageUrl"), "name", "imageUrl")
+    assert {r.imageUrl: r.label for r in labels.collect()} == {"u1": "u1", "u2": "u1", "u3": "u1", "u4": "u4"}
+    made = set(glob.glob(f"{local_path(shared_dir(spark))}/components-*")) - before
+    assert len(made) == 1
+    assert len(os.listdir(made.pop())) == 1
