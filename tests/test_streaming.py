@@ -78,3 +78,31 @@ def test_continuous_curation_resumes_from_its_checkpoint(spark, data_dir, scratc
     raw = spark.read.schema(schema).parquet(f"{data_dir}/sf0.01/raw_pages.parquet")
     got = spark.read.parquet(out)
     assert bag(got, ["snapshot_date", "name", "imageUrl"]) == bag(curated_rows(raw, keep=["snapshot_date"]), ["snapshot_date", "name", "imageUrl"])
+
+
+def test_search_counts_are_right_after_every_restart(spark, data_dir, scratch):
+    work = f"{scratch}/work"
+    seen = None
+    for part in (0, 1):
+        src = split_copy(spark, data_dir, scratch, "search_log", part)
+        seen = src.where((F.abs(F.xxhash64(*src.columns, F.lit(1))) % 2) == 0) if part == 0 else src
+        out = jobs.stream_search_counts(spark, f"{scratch}/root", work=work, max_files_per_trigger=2)
+        want = seen.dropDuplicates(["request_id"]).groupBy(F.window("requested_at", "1 hour").start.alias("w"), "term").count()
+        assert bag(out, ["window_start", "term", "requests"]) == bag(want, ["w", "term", "count"]), part
+
+
+def test_copies_arriving_in_a_later_batch_count_once(spark, data_dir, scratch):
+    from pyspark.sql import Window
+    src = spark.read.parquet(f"{data_dir}/sf0.01/search_log.parquet")
+    numbered = src.withColumn("_i", F.row_number().over(Window.orderBy(*src.columns)))
+    copies = numbered.groupBy("request_id").count().where("count > 1").count()
+    assert copies > 0
+    # Exact copies sort next to each other, so halves by parity put a row and its copy apart.
+    work = f"{scratch}/work"
+    for part in (0, 1):
+        numbered.where(F.col("_i") % 2 == part).drop("_i").repartition(3).write.mode("append").parquet(f"{scratch}/root/search_log.parquet")
+        out = jobs.stream_search_counts(spark, f"{scratch}/root", work=work, max_files_per_trigger=1)
+    want = src.dropDuplicates(["request_id"]).groupBy(F.window("requested_at", "1 hour").start.alias("w"), "term").count()
+    assert bag(out, ["window_start", "term", "requests"]) == bag(want, ["w", "term", "count"])
+    deduped = jobs.stream_dedup_requests(spark, f"{scratch}/root", work=f"{scratch}/dedup", max_files_per_trigger=1)
+    assert deduped.count() == src.select("request_id").distinct().count()
