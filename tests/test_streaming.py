@@ -106,3 +106,21 @@ def test_copies_arriving_in_a_later_batch_count_once(spark, data_dir, scratch):
     assert bag(out, ["window_start", "term", "requests"]) == bag(want, ["w", "term", "count"])
     deduped = jobs.stream_dedup_requests(spark, f"{scratch}/root", work=f"{scratch}/dedup", max_files_per_trigger=1)
     assert deduped.count() == src.select("request_id").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["fetch_log", "task_runs"])
+def test_streams_handle_copies_split_across_batches(spark, data_dir, scratch, name):
+    from pyspark.sql import Window
+    src = spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet")
+    numbered = src.withColumn("_i", F.row_number().over(Window.orderBy(*[c for c in src.columns if c != "body"])))
+    job = jobs.stream_ingest_pages if name == "fetch_log" else jobs.stream_failed_tasks
+    for part in (0, 1):
+        numbered.where(F.col("_i") % 2 == part).drop("_i").repartition(3).write.mode("append").parquet(f"{scratch}/root/{name}.parquet")
+        out = job(spark, f"{scratch}/root", work=f"{scratch}/work", max_files_per_trigger=1)
+    if name == "fetch_log":
+        want = chains.kept_pages(src)
+        cols = ["fetch_id", "run_id", "feed", "page_no"]
+    else:
+        want = src.where("state = 'failed'").dropDuplicates(["run_id", "task", "try_number"])
+        cols = ["run_id", "task", "try_number"]
+    assert bag(out, cols) == bag(want, cols)
