@@ -18,10 +18,14 @@ LATE_AFTER_S = 600
 
 
 def search_term_counts_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Per UTC day and exact term (null for browse): requests and distinct clients."""
-    req = requests(spark, root).withColumn("day", utc_day(F.col("requested_at")))
-    return req.groupBy("day", "term").agg(
-        F.count(F.lit(1)).alias("requests"), F.countDistinct("client").alias("clients")
+    """Per UTC day and exact term (null for browse): requests and distinct clients.
+
+    Copies of a request share its day, term and client, so distinct ids are counted straight
+    from the log, without deduplicating it in a shuffle of its own.
+    """
+    log = tables.search_log(spark, root).withColumn("day", utc_day(F.col("requested_at")))
+    return log.groupBy("day", "term").agg(
+        F.countDistinct("request_id").alias("requests"), F.countDistinct("client").alias("clients")
     )
 
 
@@ -35,11 +39,11 @@ def top_search_terms(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 def late_search_rows(spark: SparkSession, root: str, late_after_s: int = LATE_AFTER_S) -> DataFrame:
     """Per UTC day of request: requests, rows logged over ``late_after_s`` late, largest lag."""
-    req = requests(spark, root)
+    log = tables.search_log(spark, root)
     lag = seconds_between(F.col("requested_at"), F.col("logged_at"))
-    return req.groupBy(utc_day(F.col("requested_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(lag > late_after_s, 1)).alias("late"),
+    return log.groupBy(utc_day(F.col("requested_at")).alias("day")).agg(
+        F.countDistinct("request_id").alias("requests"),
+        F.countDistinct(F.when(lag > late_after_s, F.col("request_id"))).alias("late"),
         F.max(lag).alias("max_lag_s"),
     )
 
