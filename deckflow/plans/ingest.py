@@ -21,7 +21,7 @@ from ..functions.json_docs import is_json_object, json_type, parse_body, raw_car
 from ..operators import chains
 from ..operators.chains import CAP, distinct_fetches, is_ok
 from ..operators.sketches import quantiles
-from ..session import fresh_dir
+from ..session import fresh_dir, shared_dir
 from ..sources import snapshots, tables
 from . import expected_sql as _R
 
@@ -69,6 +69,7 @@ def ingest(fetches: DataFrame, run_id: int, raw_root: str, cap: int = CAP) -> Da
     Raises ``InvalidPage`` (nothing written) when a kept body is not a JSON object. The landed
     snapshot holds each body unchanged, so every field of every record is kept.
     """
+    shared_dir(fetches.sparkSession)
     kept = run_kept_pages(fetches, run_id, cap).checkpoint()
     if kept.isEmpty():
         return None
