@@ -1,18 +1,23 @@
-"""A plain-Python statement of the search match, used to check the Spark jobs."""
+"""A plain-Python statement of the search match, used to check the Spark jobs.
+
+Both sides are lower-cased as whole strings (Python, like Spark, applies full Unicode rules,
+such as a final capital sigma becoming 'ς'); then '%' matches any run of characters, '_' any
+one character, and a backslash makes the next character literal.
+"""
 
 import re
 
 
 def to_regex(term: str) -> re.Pattern:
-    pattern = "%" + term + "%"
+    pattern = ("%" + term + "%").lower()
     out, i = [], 0
     while i < len(pattern):
         c = pattern[i]
         if c == "\\" and i + 1 < len(pattern):
-            out.append(re.escape(pattern[i + 1].lower()))
+            out.append(re.escape(pattern[i + 1]))
             i += 2
             continue
-        out.append(".*" if c == "%" else "." if c == "_" else re.escape(c.lower()))
+        out.append(".*" if c == "%" else "." if c == "_" else re.escape(c))
         i += 1
     return re.compile("".join(out), re.DOTALL)
 
