@@ -51,3 +51,18 @@ def test_only_the_last_round_stays_on_disk(spark):
     made = set(glob.glob(f"{local_path(shared_dir(spark))}/components-*")) - before
     assert len(made) == 1
     assert len(os.listdir(made.pop())) == 1
+
+
+def test_a_long_shuffled_path_settles_in_few_rounds(spark, monkeypatch):
+    from deckflow.operators import iterative
+
+    written = []
+    keep = iterative.Rounds.keep
+    monkeypatch.setattr(iterative.Rounds, "keep", lambda self, df: written.append(1) or keep(self, df))
+    order = list(range(2000))
+    random.Random(5).shuffle(order)
+    edges = [(i, v) for i, pair in enumerate(zip(order, order[1:])) for v in pair]
+    e = spark.createDataFrame(edges, "name long, imageUrl long")
+    labels = components(e, e.select("imageUrl"), "name", "imageUrl")
+    assert labels.count() == 2000 and [r.label for r in labels.select("label").distinct().collect()] == [0]
+    assert (len(written) - 2) / 2 < 20  # two tables are written before the rounds, and two in each
