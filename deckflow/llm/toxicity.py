@@ -7,8 +7,8 @@ over these ratios as feature values then learns how far to trust each. Buckets w
 well be chance are left out, so a score does not drift with a text's length.
 
 The model is fitted on a bounded sample of labelled texts: ``SAMPLE`` of each label at most. Their
-n-grams are counted by executors; the driver gets one row for each useful bucket and, for each
-sampled text, the useful buckets that it has.
+n-grams are counted and rated by executors; the driver gets one row for each useful bucket and, for
+each sampled text, the useful buckets that it has.
 """
 
 from __future__ import annotations
@@ -137,13 +137,11 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Toxicity:
     by_bucket = labelled.mapInPandas(bucket_counts, "bucket long, clean long, toxic long").groupBy("bucket").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
-    counts = by_bucket.where(F.col("clean") + F.col("toxic") > 1).toPandas().sort_values("bucket")
-    share = lambda label, name: (counts[name] + SMOOTHING) / (totals[label] + 2 * SMOOTHING)
-    ratio = np.log(share(1, "toxic") / share(0, "clean")).to_numpy()
-    error = np.sqrt(1 / (counts["clean"] + SMOOTHING) + 1 / (counts["toxic"] + SMOOTHING)).to_numpy()
-    sure = np.abs(ratio) / error
-    best = np.sort(np.argsort(-sure, kind="stable")[: min(FEATURES, int((sure >= SUREST).sum()))])
-    buckets, ratio = counts["bucket"].to_numpy()[best], ratio[best]
+    seen = {k: F.col(k) + SMOOTHING for k in ("clean", "toxic")}
+    ratio = F.log(seen["toxic"] / (totals[1] + 2 * SMOOTHING)) - F.log(seen["clean"] / (totals[0] + 2 * SMOOTHING))
+    rated = by_bucket.select("bucket", ratio.alias("ratio"), (F.abs(ratio) / F.sqrt(1 / seen["clean"] + 1 / seen["toxic"])).alias("sure"))
+    best = rated.where(F.col("sure") >= SUREST).orderBy(F.desc("sure"), "bucket").limit(FEATURES).toPandas().sort_values("bucket")
+    buckets, ratio = best["bucket"].to_numpy(), best["ratio"].to_numpy()
     useful = np.zeros(1 << BUCKET_BITS, bool)
     useful[buckets] = True
 
