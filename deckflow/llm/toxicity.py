@@ -25,7 +25,7 @@ from ..operators.iterative import Rounds
 
 SIZES = (4, 5, 6)
 BUCKET_BITS = 20
-SAMPLE = 6_000  # texts of each label that the model is fitted on, at most
+SAMPLE = 4_000  # texts of each label that the model is fitted on, at most
 FEATURES = 10_000  # buckets with the surest ratios that it keeps, at most
 SUREST = 3.0  # standard errors that a kept ratio lies from zero, at least
 SMOOTHING = 0.5
