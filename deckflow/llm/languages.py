@@ -94,8 +94,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 def sample(docs: DataFrame, most: int) -> pd.DataFrame:
     """``(lang, pieces)``: windows of about ``most`` texts of each language at most, chosen by hash."""
-    known = docs.where("text is not null and lang is not null").select("text", "lang")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
     if not counts:
         return pd.DataFrame({"lang": [], "pieces": []})
     rates = docs.sparkSession.createDataFrame([(r.lang, most / r["count"]) for r in counts], "known string, rate double")
@@ -106,6 +105,7 @@ def sample(docs: DataFrame, most: int) -> pd.DataFrame:
             cut = [windows(t) for t in batch["text"]]
             yield pd.DataFrame({"lang": batch["lang"], "pieces": [w[np.unique(np.linspace(0, len(w) - 1, PIECES).astype(int))].tobytes() if len(w) else b"" for w in cut]})
 
+    known = docs.where("text is not null").select("text", "lang")
     drawn = known.join(F.broadcast(rates), (F.col("lang") == F.col("known")) & (place < F.col("rate")))
     bounded = drawn.select("text", "lang").mapInPandas(pieces, "lang string, pieces binary").limit(2 * most * len(counts))
     return bounded.toPandas().sort_values(["lang", "pieces"], ignore_index=True)
