@@ -98,8 +98,7 @@ def before_first_failure(pages: DataFrame, group: Sequence[str] = ("feed",)) ->
 
 def page_cap(fetches: DataFrame, cap: int = CAP) -> DataFrame:
     """Fetches of the first ``cap`` pages of every chain, whatever their status (all if cap <= 0)."""
-    f = distinct_fetches(fetches)
-    return f.where(F.col("page_no") <= cap) if cap > 0 else f
+    return distinct_fetches(fetches.where(F.col("page_no") <= cap) if cap > 0 else fetches)
 
 
 def walk_links(starts: DataFrame, jump: DataFrame, keys: Sequence[str], graph_keys: Sequence[str],

@@ -155,7 +155,7 @@ def page_cap(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
 
 def parse_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every status-200 response parsed: validity, and each record's name and image."""
-    f = distinct_fetches(tables.fetch_log(spark, root)).where(is_ok(F.col("status")))
+    f = distinct_fetches(tables.fetch_log(spark, root).where(is_ok(F.col("status"))))
     valid = is_json_object(F.col("body"))
     cards = F.when(valid, F.try_variant_get(parse_body(F.col("body")), "$.cards", CARDS_TYPE))
     out = f.select("fetch_id", valid.alias("valid"), cards.alias("cards"))
@@ -168,7 +168,7 @@ def parse_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_reasons(fetches: DataFrame) -> DataFrame:
     """Status-200 fetches whose body cannot be landed, with reason ``null_body`` or ``not_json``."""
-    f = distinct_fetches(fetches).where(is_ok(F.col("status")))
+    f = distinct_fetches(fetches.where(is_ok(F.col("status"))))
     reason = F.when(F.col("body").isNull(), "null_body").when(~is_json_object(F.col("body")), "not_json")
     return f.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "fetch_id", "run_id", "run_date", "feed", "page_no", "reason"
@@ -251,7 +251,7 @@ def fetch_errors_by_day(spark: SparkSession, root: str, timeout_ms: int = 10_000
 
 def fetch_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: number of answered fetches and approximate p50, p95, p99 of response time."""
-    f = distinct_fetches(tables.fetch_log(spark, root)).where(F.col("status").isNotNull())
+    f = distinct_fetches(tables.fetch_log(spark, root).where(F.col("status").isNotNull()))
     q = quantiles(f, ["feed"], "elapsed_ms", [0.5, 0.95, 0.99], ["p50", "p95", "p99"])
     return q.select("feed", "n", *[F.col(c).cast("int").alias(c) for c in ("p50", "p95", "p99")])
 
@@ -267,7 +267,7 @@ def infer_record_schema(spark: SparkSession, root: str) -> DataFrame:
     Each record is read twice from its JSON text: as a VARIANT, which gives every value's JSON
     type, and as a map of value texts, which tells integers from other numbers.
     """
-    f = distinct_fetches(tables.fetch_log(spark, root)).where(is_ok(F.col("status")) & is_json_object(F.col("body")))
+    f = distinct_fetches(tables.fetch_log(spark, root).where(is_ok(F.col("status")) & is_json_object(F.col("body"))))
     recs = f.select(F.explode(raw_cards(F.col("body"))).alias("raw")).where(F.col("raw").isNotNull())
     recs = recs.withColumn("rec", F.try_parse_json("raw")).where(F.schema_of_variant("rec").startswith("OBJECT"))
     fields = recs.select(

@@ -28,6 +28,7 @@ inspecting it several times.
 
 from __future__ import annotations
 
+import http.client
 import json
 import re
 import sys
@@ -39,7 +40,6 @@ from collections.abc import Iterator
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "feed string, page_no int, url string, ok boolean, status int, next_url string, error string, body string"
-MAX_PARTITIONS = 1000
 _NEXT = re.compile(r'<([^>]*)>\s*;[^,]*\brel="?next"?', re.IGNORECASE)
 
 
@@ -61,14 +61,15 @@ def fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None,
         except OSError as e:
             return None, None, None, f"connection error: {e}"
         return rec.get("status"), rec.get("next"), rec.get("body"), None
-    req = urllib.request.Request(url, headers={"Accept": "application/json"})
     try:
+        req = urllib.request.Request(url, headers={"Accept": "application/json"})
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             body = resp.read().decode(resp.headers.get_content_charset() or "utf-8", errors="replace")
-            return resp.status, next_link(resp.headers.get("Link")), body, None
+            link = next_link(resp.headers.get("Link"))
+            return resp.status, link and urllib.parse.urljoin(url, link), body, None
     except urllib.error.HTTPError as e:
         return e.code, None, None, f"HTTP {e.code}"
-    except (urllib.error.URLError, TimeoutError, OSError) as e:
+    except (OSError, ValueError, http.client.HTTPException) as e:  # no answer, a link that is no URL, a cut-off answer
         return None, None, None, f"{type(e).__name__}: {e}"
 
 
@@ -130,7 +131,7 @@ class PagedFeedReader(DataSourceReader):
         if self.template is not None and ("{page}" not in self.template or self.max_pages <= 0):
             raise ValueError("urlTemplate needs a {page} placeholder and a positive maxPages")
         count = self.max_pages if self.template is not None else len(self.seeds)
-        self.num_partitions = int(options.get("numPartitions", str(min(count, MAX_PARTITIONS) or 1)))
+        self.num_partitions = int(options.get("numPartitions", str(count or 1)))
 
     def partitions(self) -> list[InputPartition]:
         if self.template is not None:
@@ -187,7 +188,8 @@ def fetch_feeds(seeds, max_pages: int = 5, timeout: float = 10.0):
 
     def walk(batches):
         for batch in batches:
-            rows = [r for feed, url in zip(batch["feed"], batch["url"]) for r in follow(feed, url, max_pages, timeout)]
-            yield pd.DataFrame(rows, columns=columns).astype({"page_no": "Int32", "status": "Int32"})
+            for feed, url in zip(batch["feed"], batch["url"]):
+                rows = list(follow(feed, url, max_pages, timeout))
+                yield pd.DataFrame(rows, columns=columns).astype({"page_no": "Int32", "status": "Int32"})
 
     return seeds.select("feed", "url").mapInPandas(walk, SCHEMA)

@@ -99,12 +99,21 @@ TASK_RUNS_SCHEMA = T.StructType(
     ]
 )
 
+ANSWER_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("elapsed_ms", T.IntegerType()),
+        T.StructField("row_count", T.IntegerType()),
+    ]
+)
+
 SCHEMAS = {
     "fetch_log": FETCH_LOG_SCHEMA,
     "raw_pages": raw_pages_schema(),
     "card_table": CARD_TABLE_SCHEMA,
     "search_log": SEARCH_LOG_SCHEMA,
     "task_runs": TASK_RUNS_SCHEMA,
+    "answer_log": ANSWER_LOG_SCHEMA,
 }
 
 
@@ -134,5 +143,9 @@ def search_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_log")
 
 
+def answer_log(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "answer_log")
+
+
 def task_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "task_runs")

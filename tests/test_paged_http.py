@@ -90,3 +90,45 @@ def test_url_template_needs_a_cap(spark, scratch):
     paged_http.register(spark)
     with pytest.raises(Exception):
         spark.read.format("paged_http").option("urlTemplate", f"file://{scratch}/t{{page}}.json").option("maxPages", "0").load().collect()
+
+
+class Answer:
+    """A made-up response."""
+
+    def __init__(self, body=b"{}", link=None, cut=False):
+        import email.message
+        self.status, self.body, self.cut, self.headers = 200, body, cut, email.message.Message()
+        if link:
+            self.headers["Link"] = link
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_):
+        return None
+
+    def read(self):
+        import http.client
+        if self.cut:
+            raise http.client.IncompleteRead(b"{")
+        return self.body
+
+
+def test_bad_links_and_broken_answers_end_a_chain(monkeypatch):
+    import urllib.error
+    answers = {
+        "http://x/a": Answer(link='</a?page=2>; rel="next"'), "http://x/a?page=2": Answer(cut=True),
+        "http://x/b": Answer(link='<http://[>; rel="next"'),
+        "http://x/c": urllib.error.HTTPError("http://x/c", 404, "no", None, None), "http://x/d": TimeoutError("late"),
+    }
+
+    def urlopen(request, timeout):
+        answer = answers[request.full_url]
+        if isinstance(answer, Exception):
+            raise answer
+        return answer
+
+    monkeypatch.setattr(paged_http.urllib.request, "urlopen", urlopen)
+    got = {s: [(r[1], r[3], r[4]) for r in paged_http.follow("f", s, 5, 1.0)] for s in ("http://x/a", "http://x/c", "http://x/d", "nonsense")}
+    assert got == {"http://x/a": [(1, True, 200), (2, False, None)], "http://x/c": [(1, False, 404)],
+                   "http://x/d": [(1, False, None)], "nonsense": [(1, False, None)]}
