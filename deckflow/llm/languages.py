@@ -33,9 +33,8 @@ BATCH = 64
 UNDETERMINED = "und"
 
 
-def windows(text: str | None) -> np.ndarray:
-    """All windows of a text, one to a row, padded with zeros."""
-    data = (text or "").encode("utf-8", "surrogatepass")
+def windows(data: bytes) -> np.ndarray:
+    """All windows of a text's UTF-8 bytes, one to a row, padded with zeros."""
     out = np.zeros((-(-len(data) // WINDOW), WINDOW), np.uint8)
     out.reshape(-1)[: len(data)] = np.frombuffer(data, np.uint8)
     return out
@@ -63,9 +62,9 @@ class ByteNetwork:
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         return softmax(np.maximum(self.pooled(rows)[0], 0) @ self.out + self.out_bias)
 
-    def text(self, text: str | None) -> tuple[str, float]:
-        """The language of one whole text and its mean probability."""
-        rows = windows(text)
+    def text(self, data: bytes | None) -> tuple[str, float]:
+        """The language of one whole text, given as UTF-8, and its mean probability."""
+        rows = windows(data or b"")
         lengths = np.count_nonzero(rows, axis=1).astype(np.float64)
         total = np.zeros(len(self.languages))
         for start in range(0, len(rows), WINDOWS_AT_ONCE):
@@ -84,7 +83,7 @@ class ByteNetwork:
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:
             return unknown
-        return F.when(text.rlike(r"\p{L}"), predicted(text)).otherwise(unknown)
+        return F.when(text.rlike(r"\p{L}"), predicted(text.cast("binary"))).otherwise(unknown)
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -105,7 +104,7 @@ def sample(docs: DataFrame, most: int) -> pd.DataFrame:
             cut = [windows(t) for t in batch["text"]]
             yield pd.DataFrame({"lang": batch["lang"], "pieces": [w[np.unique(np.linspace(0, len(w) - 1, PIECES).astype(int))].tobytes() if len(w) else b"" for w in cut]})
 
-    known = docs.where("text is not null").select("text", "lang")
+    known = docs.where("text is not null").select(F.col("text").cast("binary").alias("text"), "lang")
     drawn = known.join(F.broadcast(rates), (F.col("lang") == F.col("known")) & (place < F.col("rate")))
     bounded = drawn.select("text", "lang").mapInPandas(pieces, "lang string, pieces binary").limit(2 * most * len(counts))
     return bounded.toPandas().sort_values(["lang", "pieces"], ignore_index=True)
