@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import fresh_dir
+from ..session import fresh_dir, remove_folder
 
 
 class Rounds:
@@ -35,8 +35,5 @@ class Rounds:
     def release(self, df: DataFrame) -> None:
         """Remove the folder ``df`` was read from; only call once nothing will read ``df`` again."""
         path = self._paths.pop(id(df), None)
-        if path is None:
-            return
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        if path is not None:
+            remove_folder(self.spark, path)

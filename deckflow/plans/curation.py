@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from ..functions.dates import day_end, partition_keys, snapshot_path, MICROS_PER
 from ..functions.widths import violates_width, WIDTH
 from ..operators.components import components
 from ..operators.curate import curated_rows, explode_records, flatten_records as flatten, kept_record
+from ..operators.iterative import Rounds
 from ..operators.ranking import top_n_per_group
 from ..session import fresh_dir
 from ..sources import snapshots, tables
@@ -177,6 +178,43 @@ def card_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def card_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each name and image was in the catalog, one row per unbroken run of snapshot dates.
+
+    ``valid_to`` is the first snapshot date without the pair, null while it is still there. Days
+    without a snapshot are no gaps.
+    """
+    by_date = Window.orderBy("snapshot_date")
+    dates = tables.raw_pages(spark, root).select("snapshot_date").distinct().select(
+        "snapshot_date", F.row_number().over(by_date).alias("place"), F.lead("snapshot_date").over(by_date).alias("next_date")
+    )
+    held = _curated(spark, root).distinct().join(dates, "snapshot_date")
+    # Along a run, the date's place and the pair's row number rise together.
+    run = F.col("place") - F.row_number().over(Window.partitionBy("name", "imageUrl").orderBy("place"))
+    runs = held.withColumn("run", run).groupBy("name", "imageUrl", "run").agg(
+        F.min("snapshot_date").alias("valid_from"), F.max(F.struct("place", "next_date")).alias("last")
+    )
+    return runs.select("name", "imageUrl", "valid_from", F.col("last.next_date").alias("valid_to"))
+
+
+def recurate_stale_dates(spark: SparkSession, root: str, final_root: str | None = None) -> DataFrame:
+    """Rewrite the final snapshots of dates with raw pages that landed after the date was last curated.
+
+    Returns each such date with the start of its last curation, the pages landed since then (all if
+    it was never curated) and its curated rows. Other dates' final snapshots stay untouched.
+    """
+    raw = tables.raw_pages(spark, root)
+    done = tables.task_runs(spark, root).where("task = 'curate' and state = 'success'")
+    curated = done.groupBy(F.col("logical_date").alias("snapshot_date")).agg(F.max("started_at").alias("curated_at"))
+    per_date = raw.join(curated, "snapshot_date", "left").groupBy("snapshot_date", "curated_at").agg(
+        F.count_if(F.col("curated_at").isNull() | (F.col("landed_at") > F.col("curated_at"))).alias("new_pages"),
+        F.sum(count_where(F.col("cards"), kept_record)).cast("long").alias("final_rows"),
+    )
+    stale = Rounds(spark, "stale-dates").keep(per_date.where("new_pages > 0"))
+    backfill(raw.join(stale, "snapshot_date", "left_semi"), final_root or fresh_dir(spark, "final"))
+    return stale
+
+
 def diff_dates(cur: DataFrame, a: dt.date, b: dt.date) -> DataFrame:
     """Bag difference of the curated rows of dates ``a`` and ``b`` in one aggregation."""
     two = cur.where(F.col("snapshot_date").isin(a, b))
@@ -442,3 +480,31 @@ u AS (UNPIVOT c ON id, name, imageUrl, "set", number, rarity, types, colors, man
       INTO NAME field VALUE present)
 SELECT snapshot_date, field, records, present, present / records AS share FROM u
 """
+
+CARD_HISTORY_SQL = f"""
+WITH {_R.CURATED},
+p AS (SELECT DISTINCT name, imageUrl, snapshot_date FROM cur),
+d AS (
+  SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS before, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS after
+  FROM (SELECT DISTINCT snapshot_date FROM raw_pages)
+),
+n AS (
+  SELECT p.*, d.after, lag(p.snapshot_date) OVER w IS NOT DISTINCT FROM d.before AND d.before IS NOT NULL AS goes_on,
+         lead(p.snapshot_date) OVER w IS NOT DISTINCT FROM d.after AND d.after IS NOT NULL AS stays
+  FROM p JOIN d USING (snapshot_date) WINDOW w AS (PARTITION BY name, imageUrl ORDER BY p.snapshot_date)
+),
+s AS (SELECT *, row_number() OVER (PARTITION BY name, imageUrl ORDER BY snapshot_date) AS k FROM n WHERE NOT goes_on),
+e AS (SELECT *, row_number() OVER (PARTITION BY name, imageUrl ORDER BY snapshot_date) AS k FROM n WHERE NOT stays)
+SELECT s.name, s.imageUrl, s.snapshot_date AS valid_from, e.after AS valid_to
+FROM s JOIN e ON s.name = e.name AND s.imageUrl = e.imageUrl AND s.k = e.k
+"""
+
+RECURATE_STALE_DATES_SQL = f"""
+WITH {_R.CURATED},
+c AS (SELECT logical_date, max(started_at) AS curated_at FROM task_runs WHERE task = 'curate' AND state = 'success' GROUP BY logical_date),
+n AS (
+  SELECT snapshot_date, curated_at, count(*) FILTER (WHERE curated_at IS NULL OR landed_at > curated_at) AS new_pages
+  FROM raw_pages LEFT JOIN c ON logical_date = snapshot_date GROUP BY ALL
+)
+SELECT n.*, (SELECT count(*) FROM cur WHERE cur.snapshot_date = n.snapshot_date) AS final_rows FROM n WHERE new_pages > 0
+"""

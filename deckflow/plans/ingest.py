@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.arrays import count_where
 from ..functions.json_docs import is_json_object, json_type, parse_body, raw_cards, variant_cards
+from ..functions.links import linked_url, page_number
 from ..operators import chains
 from ..operators.chains import CAP, distinct_fetches, is_ok
 from ..operators.sketches import quantiles
@@ -235,6 +236,26 @@ def feed_run_summary(spark: SparkSession, root: str, cap: int = CAP) -> DataFram
     )
 
 
+def feed_coverage(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
+    """Per run and feed: the pages an ingest keeps, the pages the feed announces, and how many are missing.
+
+    Links come from the responses' ``Link`` headers. Without a kept page nothing is known of the feed.
+    """
+    fetches = tables.fetch_log(spark, root).select("fetch_id", "run_id", "run_date", "feed", "page_no", "url", "status")
+    links = tables.link_log(spark, root).dropDuplicates(["fetch_id"]).select(
+        "fetch_id", linked_url(F.col("link"), "next").alias("next_url"), page_number(linked_url(F.col("link"), "last")).alias("last_page")
+    )
+    kept = chains.kept_pages(fetches.join(links, "fetch_id", "left"), cap).groupBy(*chains.CHAIN).agg(
+        F.count(F.lit(1)).alias("kept"), F.max("last_page").alias("last_page")
+    )
+    feeds = fetches.groupBy(*chains.CHAIN).agg(F.first("run_date").alias("run_date")).join(kept, list(chains.CHAIN), "left")
+    announced = F.when(F.col("kept") > 0, F.greatest("kept", "last_page"))
+    return feeds.select(
+        "run_id", "feed", "run_date", F.coalesce("kept", F.lit(0)).cast("long").alias("kept_pages"),
+        announced.alias("announced"), (announced - F.col("kept")).alias("missing"),
+    )
+
+
 def fetch_errors_by_day(spark: SparkSession, root: str, timeout_ms: int = 10_000) -> DataFrame:
     """Per run date: responses, successes, client and server errors, timeouts, missing responses."""
     f = distinct_fetches(tables.fetch_log(spark, root))

@@ -107,6 +107,8 @@ ANSWER_LOG_SCHEMA = T.StructType(
     ]
 )
 
+LINK_LOG_SCHEMA = T.StructType([T.StructField("fetch_id", T.LongType()), T.StructField("link", T.StringType())])
+
 SCHEMAS = {
     "fetch_log": FETCH_LOG_SCHEMA,
     "raw_pages": raw_pages_schema(),
@@ -114,6 +116,7 @@ SCHEMAS = {
     "search_log": SEARCH_LOG_SCHEMA,
     "task_runs": TASK_RUNS_SCHEMA,
     "answer_log": ANSWER_LOG_SCHEMA,
+    "link_log": LINK_LOG_SCHEMA,
 }
 
 
@@ -147,5 +150,9 @@ def answer_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "answer_log")
 
 
+def link_log(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "link_log")
+
+
 def task_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "task_runs")
