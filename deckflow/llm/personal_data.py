@@ -2,14 +2,15 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers in their usual form are always
 found, by pattern and check digit. Loose generators then propose more spans, overlapping ones too:
-numbers in other groupings, addresses written with ``(at)``. Boosted trees rate each by its format
+numbers in other groupings, the parts of a run of digits that may be numbers standing side by side,
+addresses written with ``(at)``. Boosted trees rate each by its format
 and its surroundings, and a threshold for each kind decides which of them count. The thresholds are
 calibrated on candidates that the trees have not seen, to keep ``PRECISION``.
 
 The trees learn from the corpus itself. Strict matches of a bounded sample of documents are written
-in other ways and put back between the words that they stood among; the same numbers with a wrong
-check digit or without their grouping, and the other candidates of those documents, are the
-counterexamples.
+in other ways and put back between the words that they stood among, alone and next to another number;
+the same numbers with a wrong check digit or without their grouping, parts of them, and the other
+candidates of those documents, are the counterexamples.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 NUMBER = re.compile(r"(?<![0-9])(?:\+|\()?[0-9](?:[\x20()./-]{0,2}[0-9])+")
+USUAL_CARD = re.compile(r"[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{5}")
+COUNTRY = re.compile(r"\+[0-9]{1,3}[\x20.-]?$")
+GROUP = re.compile(r"[+(]?[0-9]+")
 AT = re.compile(r"@|[\[(]at[\])]", re.IGNORECASE)
 DOT = r"(?:\x20?[\[(]dot[\])]\x20?|\.)"
 ADDRESS = re.compile(rf"[A-Za-z0-9._%+-]+\x20?(?:@|[\[(]at[\])])\x20?[A-Za-z0-9-]+(?:{DOT}[A-Za-z0-9-]+)+", re.IGNORECASE)
@@ -84,13 +88,27 @@ def strict_spans(text: str) -> list[Span]:
     return found
 
 
+def numbers(text: str) -> Iterator[Span]:
+    """Runs of whole groups of digits that have as many digits as a card or phone number."""
+    for m in NUMBER.finditer(text):
+        groups = [g.span() for g in GROUP.finditer(text, *m.span())]
+        for i, (start, _) in enumerate(groups):
+            size = 0
+            for j in range(i, len(groups)):
+                first, end = groups[j]
+                size += end - first - (text[first] in "+(")
+                if size > 19:
+                    break
+                whole = i == 0 and j == len(groups) - 1
+                if 13 <= size and (whole or luhn(digits(text[start:end]))):
+                    yield Span("card", start, end, False)
+                if 9 <= size <= 15:
+                    yield Span("phone", start, end, False)
+
+
 def candidates(text: str) -> list[Span]:
     """Loose proposals; they may overlap each other and strict spans."""
-    found = set()
-    if DIGIT.search(text):
-        for m in NUMBER.finditer(text):
-            size = len(digits(m.group()))
-            found |= {Span(k, *m.span(), False) for k, least, most in (("card", 13, 19), ("phone", 9, 15)) if least <= size <= most}
+    found = set(numbers(text)) if DIGIT.search(text) else set()
     for sign in AT.finditer(text):
         first = max(0, sign.start() - NEAR)
         for m in ADDRESS.finditer(text, first, sign.end() + NEAR):
@@ -109,9 +127,15 @@ def features(text: str, span: Span) -> list[float]:
         groups[0] if groups else 0, len(number) > 1 and luhn(number), body[0] == "+", body.count("("), body.count("."),
         body.count("-"), body.count("/"), before[-1:].isalnum(), after[:1].isalnum(), before[-1:] in ('"', "=", "'", "_", "#"),
         sum(c.isdigit() for c in before), sum(c.isdigit() for c in after), len(set(number)),
+        min(groups, default=0), bool(COUNTRY.search(before)),
     ]
 
 
+def is_usual(kind: str, body: str) -> bool:
+    """Whether a candidate is written as cards and phone numbers usually are."""
+    return body[0] == "+" if kind == "phone" else kind == "card" and bool(USUAL_CARD.fullmatch(body)) and luhn(digits(body))
+
+
 def rewritten(span: Span, body: str) -> list[tuple[str, bool]]:
     """Other ways to write a strict match, and lookalikes that are no personal data."""
     if span.kind == "email":
@@ -127,18 +151,67 @@ def rewritten(span: Span, body: str) -> list[tuple[str, bool]]:
     return []
 
 
+def side_by_side(kind: str, body: str, card: str) -> list[tuple[str, str, str]]:
+    """A number in its usual forms, with what may stand right before or after it: a card, an expiry date, an IP address.
+
+    The number's digits choose a quarter of all pairs, so that these do not outnumber the other lessons.
+    """
+    number = digits(body)
+    grouped = [s.join(re.findall(".{1,4}", number)) for s in " -"] if kind == "card" else [f"{number[-10:-7]}-{number[-7:-4]}-{number[-4:]}"]
+    others = [card, f"{int(number[-2:]) % 12 + 1:02}/{number[-4:-2]}", ".".join(re.findall("..", number[-8:]))]
+    others += grouped if kind == "card" else []
+    pairs = [x for form in [body, *grouped] for other in others if other for x in ((other + " ", form, ""), ("", form, " " + other))]
+    return pairs[int(number[-6:]) % 4 :: 4]
+
+
+def tables(number: str) -> list[str]:
+    """Rows of small numbers, which are no personal data though some of their parts pass the check digit."""
+    many = (number[1:] + number[:1]) * 2
+    return [" ".join(re.findall("....", many)), " ".join(x for three in re.findall("(..)(...)(.)", many) for x in three)]
+
+
+def is_same(text: str, span: Span, body: str) -> bool:
+    return text[span.start : span.end].lstrip("+(") == body.lstrip("+(")
+
+
+def apart(text: str, spans: list[Span]) -> list[Span]:
+    """Candidates that overlap none of ``spans``."""
+    taken = bytearray(len(text))
+    for s in spans:
+        taken[s.start : s.end] = b"\1" * (s.end - s.start)
+    return [c for c in candidates(text) if taken.find(1, c.start, c.end) < 0]
+
+
 def lessons(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rated candidates of a task's documents: features and whether they are personal data."""
+    card = ""
     for batch in batches:
         rows = []
         for text in batch["text"]:
             strict = strict_spans(text)
-            rows += [(features(text, c), 0.0) for c in candidates(text) if not any(c.start < s.end and s.start < c.end for s in strict)]
+            # A number in its usual form that only its neighbours hide is no counterexample.
+            rows += [(features(text, c), 0.0) for c in apart(text, strict) if not is_usual(c.kind, text[c.start : c.end])]
             for s in strict:
-                before, after = text[max(0, s.start - 20) : s.start], text[s.end : s.end + 20]
-                for body, real in rewritten(s, text[s.start : s.end]):
+                before, after, old = text[max(0, s.start - 20) : s.start], text[s.end : s.end + 20], text[s.start : s.end]
+                for body, real in rewritten(s, old):
                     new = before + body + after
-                    rows += [(features(new, c), float(real)) for c in candidates(new) if c.kind == s.kind and c.start < len(before + body) and c.end > len(before)]
+                    near = [c for c in candidates(new) if c.start < len(before + body) and c.end > len(before)]
+                    if s.kind == "email":
+                        rows += [(features(new, c), float(real)) for c in near if c.kind == "email"]
+                    else:
+                        rows += [(features(new, c), float(real and c.kind == s.kind and is_same(new, c, body))) for c in near]
+                if s.kind == "card":
+                    for new in tables(digits(old)) if old[-1] in "05" else []:
+                        rows += [(features(new, c), 0.0) for c in apart(new, strict_spans(new))]
+                for left, body, right in side_by_side(s.kind, old, card) if s.kind in ("card", "phone") else []:
+                    new = before + left + body + right + after
+                    first, last = len(before), len(new) - len(after)
+                    known = [(s.kind, body), ("card", left.strip()), ("card", right.strip())]
+                    for c in apart(new, strict_spans(new)):
+                        if c.start < last and c.end > first:
+                            real = any(c.kind == kind and is_same(new, c, x) for kind, x in known)
+                            rows.append((features(new, c), float(real)))
+                card = old if s.kind == "card" else card
         yield pd.DataFrame(rows, columns=["features", "real"])
 
 
@@ -200,12 +273,14 @@ class Finder:
         """All spans of a whole text, by kind as listed in ``KINDS``, then by start."""
         text = text or ""
         found = strict_spans(text)
-        loose = [c for c in candidates(text) if not any(c.start < s.end and s.start < c.end for s in found)] if self.trees else []
+        loose = apart(text, found) if self.trees else []
         if loose:
+            taken = bytearray(len(text))
             rates = self.trees.rate(np.array([features(text, c) for c in loose], float))
-            for rate, c in sorted(zip(rates, loose, strict=True), key=lambda x: (-x[0], x[1])):
-                if rate >= self.thresholds[KINDS.index(c.kind)] and not any(c.start < s.end and s.start < c.end for s in found):
+            for rate, c in sorted(zip(rates, loose, strict=True), key=lambda x: (-x[0], x[1].start - x[1].end, x[1])):
+                if rate >= self.thresholds[KINDS.index(c.kind)] and taken.find(1, c.start, c.end) < 0:
                     found.append(c)
+                    taken[c.start : c.end] = b"\1" * (c.end - c.start)
         return sorted(found, key=lambda s: (KINDS.index(s.kind), s.start))
 
     def find(self, text: Column) -> Column:

@@ -195,6 +195,26 @@ def test_trees_add_other_spellings_of_personal_data(spark):
     assert personal_data.learn(docs(spark, [])).spans("me@x.org") == [("email", 0, 8, True)]
 
 
+def test_personal_data_side_by_side_is_found(spark):
+    # All numbers are made up for the test.
+    rnd = random.Random(9)
+
+    def card():
+        number = "4" + "".join(rnd.choice("0123456789") for _ in range(14))
+        return next(number + d for d in "0123456789" if personal_data.luhn(number + d))
+
+    phone = lambda: f"+1 ({rnd.randint(200, 999)}) 555-{rnd.randint(1000, 9999)}"
+    rows = [(i, f"they paid with {card()} and then wanted a call to {phone()} at last", "s") for i in range(400)]
+    finder = personal_data.learn(docs(spark, rows))
+    want = {
+        "a 4111111111111111 5500000000000004 b": "a [CARD] [CARD] b",
+        "a 4111 1111 1111 1111 12/27 b": "a [CARD] 12/27 b",
+        "a +1 (826) 555-4081 190.137.223.204 b": "a [PHONE] [IP] b",
+        "a 1990 1991 1992 1993 1994 1995 1996 1997 b": "a 1990 1991 1992 1993 1994 1995 1996 1997 b",
+    }
+    assert {t: personal_data.without(t, finder.spans(t)) for t in want} == want
+
+
 def test_licences_are_found_in_any_layout(spark):
     mit = licences.TEXTS["MIT"]
     rows = [
