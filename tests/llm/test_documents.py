@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import xxhash
@@ -215,6 +216,19 @@ def test_personal_data_side_by_side_is_found(spark):
     assert {t: personal_data.without(t, finder.spans(t)) for t in want} == want
 
 
+def test_full_licence_texts_are_found(spark):
+    mit, bsd = licences.TEXTS["MIT"], dict(licences.bsd_texts())
+    texts = {
+        "MIT": f"The MIT License (MIT)\n\nCopyright (c) 2020 Some One\n\n{mit}\n",
+        "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2020, Some One\nAll rights reserved.\n\n" + bsd["BSD-3-Clause"],
+    }
+    shared = Path("/usr/share/common-licenses")
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0", "BSD-3-Clause": "BSD"}
+    rows = [*texts.items(), *((name, (shared / file).read_text()) for name, file in files.items() if (shared / file).exists())]
+    found = licences.scan(docs(spark, [(i, text, "s") for i, (_, text) in enumerate(rows)])).where("line = 0").collect()
+    assert {r.doc_id: r.licence for r in found} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_licences_are_found_in_any_layout(spark):
     mit = licences.TEXTS["MIT"]
     rows = [
