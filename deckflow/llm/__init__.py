@@ -2,6 +2,6 @@
 
 Each module holds one operator on DataFrames: ``mixing``, ``languages``, ``simhash``,
 ``vector_search``, ``toxicity``, ``licences``, ``personal_data``, ``decontamination``,
-``page_text`` and ``url_rules``. ``jobs`` applies each of them to a whole table. Nothing else in
-the library depends on this package.
+``page_text``, ``url_rules``, ``collocations``, ``packing`` and ``negatives``. ``jobs`` applies them
+to whole tables. Nothing else in the library depends on this package.
 """

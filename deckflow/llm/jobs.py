@@ -8,12 +8,15 @@ as Parquet. Each reads every row of its tables.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.iterative import Rounds
 from ..sources.tables import table_path
-from . import decontamination, languages, licences, mixing, page_text, personal_data, simhash, toxicity, url_rules, vector_search
+from . import collocations, decontamination, languages, licences, mixing, packing, page_text, personal_data, simhash, toxicity, url_rules, vector_search
 
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
 SHINGLE_WORDS = 4
@@ -111,3 +114,18 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     return page_text.main_text(table(spark, root, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of up to four words that hang together best in each language, 2,000 at most."""
+    return collocations.collocations(table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 2,048, with a checksum of the tokens.
+
+    ``tokenizer`` is a tokenizer file, by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
+    """
+    file = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = packing.pieces(table(spark, root, "documents"), file.read_text(encoding="utf-8"))
+    return packing.packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
