@@ -1,25 +1,31 @@
-"""Dated snapshots: one folder per date under a root, ``year=YYYY/month=MM/day=DD``.
+"""Dated snapshots that are replaced at once.
 
-A date's snapshot is replaced by overwriting its leaf folder, which leaves every other date in
-place and also replaces a date with zero rows (a dynamic partition overwrite would leave a
-stale date behind when no row carries it). Reading the root discovers the keys as string
-partition columns, so filters on a date prune folders.
+Every write puts its rows into a new folder, ``data/version=<id>/year=YYYY/month=MM/day=DD`` under the
+root, and then adds one entry for each of its dates to the log in ``commits``. The newest entry of a
+date names the folder that readers use. So a write that fails halfway changes nothing, a write of many
+dates shows them all at once, other dates stay as they are, and running readers keep the files they
+read. An entry without rows stands for an empty snapshot, which needs no folder.
+
+Folders of replaced snapshots stay until someone removes them; ``replaced_folders`` lists them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import partition_keys
+from ..session import remove_folder
 
 KEYS = ("year", "month", "day")
 KEY_FIELDS = [T.StructField(k, T.StringType()) for k in KEYS]
+COMMITS = "commit long, snapshot_date date, version string, rows long"
 
 
 class SnapshotMissing(RuntimeError):
@@ -31,7 +37,56 @@ def leaf(root: str, d: dt.date) -> str:
     return f"{root.rstrip('/')}/year={d.year:04d}/month={d.month:02d}/day={d.day:02d}"
 
 
-def write_snapshot(df: DataFrame, root: str, d: dt.date, fmt: str = "parquet", skip_empty: bool = False) -> bool:
+def version_folder(root: str, version: str) -> str:
+    return f"{root.rstrip('/')}/data/version={version}"
+
+
+def commits(spark: SparkSession, root: str) -> DataFrame:
+    """Every entry of the log: commit number, date, version and rows."""
+    try:
+        return spark.read.schema(COMMITS).json(f"{root.rstrip('/')}/commits")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return spark.createDataFrame([], COMMITS)
+        raise
+
+
+def current(spark: SparkSession, root: str) -> DataFrame:
+    """``(snapshot_date, version, rows)`` of every date's snapshot."""
+    newest = F.max(F.struct("commit", "version", "rows"))
+    return commits(spark, root).groupBy("snapshot_date").agg(newest.alias("newest")).select("snapshot_date", "newest.version", "newest.rows")
+
+
+def replaced_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders of snapshots that newer ones have replaced. Nothing but a reader that began earlier needs them."""
+    old = commits(spark, root).where("rows > 0").join(current(spark, root), ["snapshot_date", "version"], "left_anti")
+    return sorted(leaf(version_folder(root, r.version), r.snapshot_date) for r in old.select("snapshot_date", "version").collect())
+
+
+def _date() -> Column:
+    return F.make_date(*[F.col(k).cast("int") for k in KEYS])
+
+
+def _replace(keyed: DataFrame, root: str, empty_dates: Iterable[dt.date]) -> None:
+    """Write rows that carry ``KEYS`` as a new version, then make it the snapshot of their dates and of ``empty_dates``."""
+    spark, version = keyed.sparkSession, uuid.uuid4().hex
+    folder = version_folder(root, version)
+    try:
+        keyed.write.partitionBy(*KEYS).parquet(folder)
+        last = commits(spark, root).agg(F.max("commit")).first()[0] or 0
+        written = spark.read.schema(T.StructType(KEY_FIELDS)).parquet(folder).select(_date().alias("snapshot_date"), F.lit(1).alias("n"))
+        empty = spark.createDataFrame([(d, 0) for d in set(empty_dates)], "snapshot_date date, n int")
+        entries = written.unionByName(empty).groupBy("snapshot_date").agg(F.sum("n").alias("rows"))
+        # One file, so that all dates change at once.
+        entries.select(F.lit(last + 1).alias("commit"), "snapshot_date", F.lit(version).alias("version"), "rows").coalesce(1).write.mode("append").json(
+            f"{root.rstrip('/')}/commits"
+        )
+    except Exception:
+        remove_folder(spark, folder)
+        raise
+
+
+def write_snapshot(df: DataFrame, root: str, d: dt.date, skip_empty: bool = False) -> bool:
     """Replace the snapshot of date ``d`` with ``df``; other dates stay.
 
     With ``skip_empty`` an empty ``df`` writes nothing and the earlier snapshot stays. Returns
@@ -39,46 +94,34 @@ def write_snapshot(df: DataFrame, root: str, d: dt.date, fmt: str = "parquet", s
     """
     if skip_empty and df.isEmpty():
         return False
-    df.write.mode("overwrite").format(fmt).save(leaf(root, d))
+    _replace(df.select("*", *partition_keys(F.lit(d))), root, [d])
     return True
 
 
-def write_snapshots(df: DataFrame, root: str, date_col: str, empty_dates: Iterable[dt.date] = (),
-                    fmt: str = "parquet") -> None:
+def write_snapshots(df: DataFrame, root: str, date_col: str, empty_dates: Iterable[dt.date] = ()) -> None:
     """Replace the snapshot of every date carried by ``df``, and of every date in ``empty_dates``.
 
-    One job writes all dates that have rows, replacing exactly those dates; each date in
-    ``empty_dates`` (dates known to have no rows) then gets an empty snapshot. The rows are
-    rebalanced on the date keys first, so AQE splits a date holding a large share of the rows
-    over many tasks and packs small dates into few files.
+    One job writes all dates that have rows; dates in ``empty_dates`` without any get an empty snapshot.
+    The rows are rebalanced on the date keys first, so AQE splits a date holding a large share of the
+    rows over many tasks and packs small dates into few files.
     """
     keyed = df.select(*[c for c in df.columns if c != date_col], *partition_keys(F.col(date_col)))
-    (
-        keyed.hint("rebalance", *KEYS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*KEYS)
-        .format(fmt)
-        .save(root)
-    )
-    empty = df.drop(date_col).limit(0)
-    for d in sorted(set(empty_dates)):
-        empty.write.mode("overwrite").format(fmt).save(leaf(root, d))
-
-
-def read_snapshot(spark: SparkSession, root: str, d: dt.date, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    _replace(keyed.hint("rebalance", *KEYS), root, empty_dates)
+
+
+def read_snapshot(spark: SparkSession, root: str, d: dt.date, schema: T.StructType) -> DataFrame:
     """The snapshot of date ``d``; raises ``SnapshotMissing`` when the date was never written."""
-    try:
-        return spark.read.schema(schema).format(fmt).load(leaf(root, d))
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            raise SnapshotMissing(f"no snapshot for {d} under {root}") from e
-        raise
+    found = current(spark, root).where(F.col("snapshot_date") == F.lit(d)).first()
+    if found is None:
+        raise SnapshotMissing(f"no snapshot for {d} under {root}")
+    if not found.rows:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(leaf(version_folder(root, found.version), d))
 
 
-def read_snapshots(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Every dated snapshot under ``root`` with ``snapshot_date`` rebuilt from the folder keys."""
+def read_snapshots(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Every date's snapshot under ``root`` with ``year``, ``month``, ``day`` and ``snapshot_date``."""
     full = T.StructType(list(schema.fields) + KEY_FIELDS)
-    df = spark.read.schema(full).format(fmt).option("basePath", root).load(root)
-    date = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
-    return df.withColumn("snapshot_date", date)
+    folders = [leaf(version_folder(root, r.version), r.snapshot_date) for r in current(spark, root).where("rows > 0").collect()]
+    df = spark.read.schema(full).option("basePath", f"{root.rstrip('/')}/data").parquet(*folders) if folders else spark.createDataFrame([], full)
+    return df.select(*full.fieldNames(), _date().alias("snapshot_date"))

@@ -77,3 +77,31 @@ def test_dated_reads_prune_folders(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     assert sorted((r.name, r.imageUrl) for r in df.collect()) == [("b", "2")]
+
+
+def breaks_off(spark, items):
+    """Rows whose job fails in its last task, after the others have written theirs."""
+    many = rows(spark, items).repartition(1).unionByName(rows(spark, [("bad", "x")]))
+    return many.withColumn("name", F.when(F.col("name") == "bad", F.raise_error(F.lit("made to fail"))).otherwise(F.col("name")))
+
+
+def test_a_failed_rewrite_leaves_the_old_rows_readable(spark, scratch):
+    snapshots.write_snapshot(rows(spark, [("a", "1")]), scratch, D5)
+    before = snapshots.read_snapshot(spark, scratch, D5, curation.FINAL_SCHEMA)
+    with pytest.raises(Exception, match="made to fail"):
+        snapshots.write_snapshot(breaks_off(spark, [("b", "2")]), scratch, D5)
+    both = breaks_off(spark, [("b", "2")]).crossJoin(spark.createDataFrame([(D5,), (D6,)], "on date"))
+    with pytest.raises(Exception, match="made to fail"):
+        snapshots.write_snapshots(both, scratch, "on")
+    assert read(spark, scratch, D5) == [("a", "1")]
+    with pytest.raises(snapshots.SnapshotMissing):
+        snapshots.read_snapshot(spark, scratch, D6, curation.FINAL_SCHEMA)
+    snapshots.write_snapshots(rows(spark, [("c", "3")]).withColumn("on", F.lit(D6)), scratch, "on", [D5, D6])
+    assert read(spark, scratch, D5) == [] and read(spark, scratch, D6) == [("c", "3")]
+    assert [tuple(r) for r in before.collect()] == [("a", "1")]  # a reader that began earlier
+    old = snapshots.replaced_folders(spark, scratch)
+    assert len(old) == 1 and old[0].endswith("day=05")
+
+
+def test_a_root_without_snapshots_reads_as_empty(spark, scratch):
+    assert snapshots.read_snapshots(spark, scratch, curation.FINAL_SCHEMA).count() == 0
