@@ -3,10 +3,9 @@ several jobs return. The fragments are plain text; each job's module assembles i
 
 from __future__ import annotations
 
-# Lower-casing as Spark does it: U+0130 becomes 'i' plus a combining dot, and a capital sigma
-# at the end of a word becomes a final sigma.
 def lower(x: str) -> str:
-    return f"regexp_replace(lower(replace({x}, 'İ', 'i̇')), '(\\pL)σ(\\PL|$)', '\\1ς\\2', 'g')"
+    """Each letter lower-cased by itself."""
+    return f"lower(replace({x}, 'İ', 'i'))"
 
 
 def like_pattern(term: str) -> str:

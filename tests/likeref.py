@@ -1,15 +1,18 @@
 """A plain-Python statement of the search match, used to check the Spark jobs.
 
-Both sides are lower-cased as whole strings (Python, like Spark, applies full Unicode rules,
-such as a final capital sigma becoming 'ς'); then '%' matches any run of characters, '_' any
+Both sides are lower-cased letter by letter ('Σ' is 'σ' and 'İ' is 'i'); then '%' matches any run of characters, '_' any
 one character, and a backslash makes the next character literal.
 """
 
 import re
 
 
+def lower_letters(text: str) -> str:
+    return "".join(c.lower()[0] for c in text)
+
+
 def to_regex(term: str) -> re.Pattern:
-    pattern = ("%" + term + "%").lower()
+    pattern = lower_letters("%" + term + "%")
     out, i = [], 0
     while i < len(pattern):
         c = pattern[i]
@@ -27,4 +30,4 @@ def matches(name, term) -> bool:
         return True
     if name is None:
         return False
-    return to_regex(term).fullmatch(name.lower()) is not None
+    return to_regex(term).fullmatch(lower_letters(name)) is not None
