@@ -67,23 +67,45 @@ def _date() -> Column:
     return F.make_date(*[F.col(k).cast("int") for k in KEYS])
 
 
-def _replace(keyed: DataFrame, root: str, empty_dates: Iterable[dt.date]) -> None:
-    """Write rows that carry ``KEYS`` as a new version, then make it the snapshot of their dates and of ``empty_dates``."""
-    spark, version = keyed.sparkSession, uuid.uuid4().hex
-    folder = version_folder(root, version)
+def stage(keyed: DataFrame, root: str) -> str:
+    """Write rows that carry ``KEYS`` as a new version that no reader uses yet; returns its id."""
+    version = uuid.uuid4().hex
     try:
-        keyed.write.partitionBy(*KEYS).parquet(folder)
-        last = commits(spark, root).agg(F.max("commit")).first()[0] or 0
-        written = spark.read.schema(T.StructType(KEY_FIELDS)).parquet(folder).select(_date().alias("snapshot_date"), F.lit(1).alias("n"))
-        empty = spark.createDataFrame([(d, 0) for d in set(empty_dates)], "snapshot_date date, n int")
-        entries = written.unionByName(empty).groupBy("snapshot_date").agg(F.sum("n").alias("rows"))
-        # One file, so that all dates change at once.
-        entries.select(F.lit(last + 1).alias("commit"), "snapshot_date", F.lit(version).alias("version"), "rows").coalesce(1).write.mode("append").json(
-            f"{root.rstrip('/')}/commits"
-        )
+        keyed.write.partitionBy(*KEYS).parquet(version_folder(root, version))
     except Exception:
-        remove_folder(spark, folder)
+        remove_folder(keyed.sparkSession, version_folder(root, version))
         raise
+    return version
+
+
+def staged(spark: SparkSession, root: str, version: str, schema: T.StructType) -> DataFrame:
+    """The rows of one version with their ``snapshot_date``."""
+    rows = spark.read.schema(T.StructType(list(schema.fields) + KEY_FIELDS)).parquet(version_folder(root, version))
+    return rows.select(*schema.fieldNames(), _date().alias("snapshot_date"))
+
+
+def commit(dates: DataFrame, root: str, version: str) -> int:
+    """Make a staged version the snapshot of the given ``snapshot_date`` values; returns the commit's number.
+
+    Dates without rows in the version get an empty snapshot.
+    """
+    spark = dates.sparkSession
+    last = commits(spark, root).agg(F.max("commit")).first()[0] or 0
+    counts = staged(spark, root, version, T.StructType([])).groupBy("snapshot_date").agg(F.count("*").alias("rows"))
+    entries = dates.select("snapshot_date").distinct().join(counts, "snapshot_date", "left").select(
+        F.lit(last + 1).alias("commit"), "snapshot_date", F.lit(version).alias("version"), F.coalesce("rows", F.lit(0)).alias("rows")
+    )
+    # One file, so that all dates change at once.
+    entries.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/commits")
+    return last + 1
+
+
+def keyed(df: DataFrame, date: str = "snapshot_date") -> DataFrame:
+    """``df`` with its date column replaced by ``KEYS``, spread so that a large date is written by many tasks.
+
+    AQE splits a date holding a large share of the rows and packs small dates into few files.
+    """
+    return df.select(*[c for c in df.columns if c != date], *partition_keys(F.col(date))).hint("rebalance", *KEYS)
 
 
 def write_snapshot(df: DataFrame, root: str, d: dt.date, skip_empty: bool = False) -> bool:
@@ -94,7 +116,8 @@ def write_snapshot(df: DataFrame, root: str, d: dt.date, skip_empty: bool = Fals
     """
     if skip_empty and df.isEmpty():
         return False
-    _replace(df.select("*", *partition_keys(F.lit(d))), root, [d])
+    version = stage(df.select("*", *partition_keys(F.lit(d))), root)
+    commit(df.sparkSession.createDataFrame([(d,)], "snapshot_date date"), root, version)
     return True
 
 
@@ -102,11 +125,10 @@ def write_snapshots(df: DataFrame, root: str, date_col: str, empty_dates: Iterab
     """Replace the snapshot of every date carried by ``df``, and of every date in ``empty_dates``.
 
     One job writes all dates that have rows; dates in ``empty_dates`` without any get an empty snapshot.
-    The rows are rebalanced on the date keys first, so AQE splits a date holding a large share of the
-    rows over many tasks and packs small dates into few files.
     """
-    keyed = df.select(*[c for c in df.columns if c != date_col], *partition_keys(F.col(date_col)))
-    _replace(keyed.hint("rebalance", *KEYS), root, empty_dates)
+    version = stage(keyed(df, date_col), root)
+    written = staged(df.sparkSession, root, version, T.StructType([]))
+    commit(written.union(df.sparkSession.createDataFrame([(d,) for d in empty_dates], "snapshot_date date")), root, version)
 
 
 def read_snapshot(spark: SparkSession, root: str, d: dt.date, schema: T.StructType) -> DataFrame:
