@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.arrays import count_where
-from ..functions.json_docs import is_json_object, json_type, parse_body, raw_cards, variant_cards
+from ..functions.json_docs import accept_repeated_keys, is_json_object, parse_body, variant_cards
+from ..functions.json_shapes import distinct_names, merged_type, page_paths, record_fields, schema_of
 from ..functions.links import linked_url, page_number
 from ..operators import chains
 from ..operators.chains import CAP, distinct_fetches, is_ok
+from ..operators.iterative import Rounds
 from ..operators.sketches import quantiles
 from ..session import fresh_dir, shared_dir
 from ..sources import snapshots, tables
@@ -84,6 +86,7 @@ def ingest(fetches: DataFrame, run_id: int, raw_root: str, cap: int = CAP) -> Da
 
 def read_raw_snapshot(spark: SparkSession, raw_root: str, d: dt.date) -> DataFrame:
     """A landed raw snapshot with its date as ``run_date``."""
+    accept_repeated_keys(spark)
     snap = snapshots.read_snapshot(spark, raw_root, d, RAW_SCHEMA)
     return snap.withColumn("run_date", F.lit(d)).select(*PAGE_COLUMNS)
 
@@ -282,24 +285,43 @@ def link_chain_positions(spark: SparkSession, root: str) -> DataFrame:
     return chains.chain_positions(tables.fetch_log(spark, root))
 
 
+def valid_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The status-200 responses whose body is one JSON object, repeated rows included."""
+    return tables.fetch_log(spark, root).where(is_ok(F.col("status")) & is_json_object(F.col("body")))
+
+
 def infer_record_schema(spark: SparkSession, root: str) -> DataFrame:
     """The merged record schema of all valid fetched pages: keys, how often, which JSON types.
 
-    Each record is read twice from its JSON text: as a VARIANT, which gives every value's JSON
-    type, and as a map of value texts, which tells integers from other numbers.
+    Each page is reduced to its keys before copies are dropped, so no body is shuffled.
     """
-    f = distinct_fetches(tables.fetch_log(spark, root).where(is_ok(F.col("status")) & is_json_object(F.col("body"))))
-    recs = f.select(F.explode(raw_cards(F.col("body"))).alias("raw")).where(F.col("raw").isNotNull())
-    recs = recs.withColumn("rec", F.try_parse_json("raw")).where(F.schema_of_variant("rec").startswith("OBJECT"))
-    fields = recs.select(
-        F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("key", "value"),
-        F.from_json("raw", "map<string,string>").alias("texts"),
-    )
-    kind = json_type(F.col("value"), F.try_element_at(F.col("texts"), F.col("key")))
-    return fields.groupBy(F.col("key").alias("field")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.array_sort(F.collect_set(kind)).alias("types"),
+    pages = valid_pages(spark, root).select("fetch_id", record_fields("body").alias("found")).dropDuplicates(["fetch_id"])
+    fields = pages.select(F.inline("found"))
+    return fields.groupBy("field").agg(F.sum("records").alias("records"), F.array_sort(F.collect_set("type")).alias("types"))
+
+
+def merged_page_schema(spark: SparkSession, root: str, landed: str | None = None) -> DataFrame:
+    """One nested schema that reads every valid fetched page, as ``(path, pages, type)``; lands the pages with it.
+
+    A path names a part of a page, as in ``.cards[].types[]``, and ``pages`` counts the pages that have
+    it. Values of different kinds are read as text, so nothing below them is listed. The pages are
+    written to the folder ``landed``, one row each, with every field of theirs in the column ``page``.
+    """
+    store = Rounds(spark, "page-schema")
+    pages = valid_pages(spark, root)
+    found = pages.select("fetch_id", page_paths("body").alias("found")).dropDuplicates(["fetch_id"]).select(F.inline("found"))
+    merged = found.groupBy("path").agg(F.count("*").alias("pages"), F.bit_or("kinds").alias("kinds"))
+    typed = store.keep(merged.select("path", "pages", merged_type(F.col("kinds")).alias("type")))
+    starts = typed.select(F.col("path").alias("below"), F.explode(F.sequence(F.lit(2), F.length("path"))).alias("at")).select(
+        "below", F.expr("left(below, at - 1)").alias("path"), F.substring("below", F.col("at"), F.lit(1)).alias("next")
     )
+    hidden = starts.where("next in ('.', '[')").join(typed.where("type = 'string'"), "path").select(F.col("below").alias("path"))
+    schema = store.keep(typed.join(hidden, "path", "left_anti"))
+    page = schema_of({r.path: r.type for r in schema.select("path", "type").collect()})
+    if page.fields:
+        read = F.from_json("body", page).cast(distinct_names(page))
+        distinct_fetches(pages.select("fetch_id", "body")).select("fetch_id", read.alias("page")).write.parquet(landed or fresh_dir(spark, "landed-pages"))
+    return schema
 
 
 def run_curated_counts(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:

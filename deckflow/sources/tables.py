@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..functions.json_docs import accept_repeated_keys
+
 VARIANT_SCHEMA = T.StructType(
     [T.StructField("name", T.StringType()), T.StructField("imageUrl", T.StringType())]
 )
@@ -130,6 +132,8 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
 
 
 def fetch_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every response received, bodies as they came."""
+    accept_repeated_keys(spark)
     return read_table(spark, root, "fetch_log")
 
 
