@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from ..functions.arrays import count_where
 from ..functions.json_docs import accept_repeated_keys, is_json_object, parse_body, variant_cards
 from ..functions.json_shapes import distinct_names, merged_type, page_paths, record_fields, schema_of
 from ..functions.links import linked_url, page_number
-from ..operators import chains
+from ..operators import chains, continued
 from ..operators.chains import CAP, distinct_fetches, is_ok
 from ..operators.iterative import Rounds
 from ..operators.sketches import quantiles
@@ -285,6 +286,31 @@ def link_chain_positions(spark: SparkSession, root: str) -> DataFrame:
     return chains.chain_positions(tables.fetch_log(spark, root))
 
 
+def continued_feed_scan(spark: SparkSession, root: str, landed: str | None = None, cap: int = CAP) -> DataFrame:
+    """Scan each feed over successive runs, each going on where the last one stopped; returns every page answered.
+
+    The log stands in for the server: a run's request is answered by its own response for that url.
+    Pages are written to the folder ``landed`` with their bodies, in one write with the place where each
+    feed is left. Called again with the same folder, the scan goes on from there, so no page is lost or
+    landed twice.
+    """
+    out = landed or fresh_dir(spark, "continued-feeds")
+    fetches = tables.fetch_log(spark, root)
+    order = fetches.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"))
+    responses = distinct_fetches(fetches.select("fetch_id", "run_id", "feed", "page_no", "url", "status", "next_url")).join(order, "run_id")
+    try:
+        before = spark.read.schema(continued.SCANNED).parquet(out)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        before = spark.createDataFrame([], continued.SCANNED)
+    left = before.where("fetch_id is null").groupBy("feed").agg(F.max_by(F.struct(*before.columns), F.struct("first_fetch", "run_id")).alias("left"))
+    found = Rounds(spark, "feed-scan").keep(continued.continued_scan(responses, left.select("left.*").drop("fetch_id"), cap))
+    bodies = fetches.select("fetch_id", "url", "body").join(found.select("fetch_id"), "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    found.join(bodies, "fetch_id", "left").write.mode("append").parquet(out)
+    return spark.read.schema(continued.SCANNED).parquet(out).where("fetch_id is not null").select("feed", "pass", "position", "run_id", "fetch_id")
+
+
 def valid_pages(spark: SparkSession, root: str) -> DataFrame:
     """The status-200 responses whose body is one JSON object, repeated rows included."""
     return tables.fetch_log(spark, root).where(is_ok(F.col("status")) & is_json_object(F.col("body")))
