@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-AT_ONCE = 1 << 24  # bytes of text handled at once; a longer text is handled alone
+AT_ONCE = 1 << 22  # bytes of text handled at once; a longer text is handled alone
 
 
 def classes(*sets: str) -> np.ndarray:
