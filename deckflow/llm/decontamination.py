@@ -6,7 +6,8 @@ corpus. That word is the window's join prefix. Each place in a document where su
 gives one possible start; starts that would reach over either end of the document are dropped, and
 the rest are verified word by word against the whole window.
 
-Documents are never shuffled. They meet the windows in blocks of ``BLOCK`` windows, small enough to
+Items may share windows, so each distinct window is looked for once, and documents learn the items'
+names from it afterwards. Documents are never shuffled. They meet the windows in blocks of ``BLOCK`` windows, small enough to
 send to every executor, so a larger benchmark takes more passes and not more memory. Only the hits
 are shuffled, by document.
 """
@@ -50,8 +51,8 @@ def item_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
 
 
 def rarest_words(spoken: DataFrame, windows: DataFrame) -> DataFrame:
-    """``windows`` with ``prefix``, the word of each that is rarest in the documents, and its ``offset``."""
-    parts = windows.select("window").distinct().select("window", F.explode(F.array_distinct("window")).alias("part"))
+    """The distinct ``windows`` with ``prefix``, the word of each that is rarest in the documents, and its ``offset``."""
+    parts = windows.select("window", F.explode(F.array_distinct("window")).alias("part"))
     vocabulary = parts.select(F.col("part").alias("known")).distinct()
     counts = (
         spoken.select(F.explode_outer("said").alias("word"))
@@ -63,19 +64,19 @@ def rarest_words(spoken: DataFrame, windows: DataFrame) -> DataFrame:
     rated = parts.join(counts, F.col("part") == F.col("word"), "left").select("window", F.struct(F.coalesce("count", F.lit(0)).alias("count"), "part").alias("rated"))
     prefix = rated.groupBy("window").agg(F.min("rated").alias("rarest")).where("rarest.count > 0")
     return windows.join(prefix, "window").select(
-        "item", "window", F.col("rarest.part").alias("prefix"), (F.array_position("window", F.col("rarest.part")) - 1).cast("int").alias("offset")
+        "window_id", "window", F.col("rarest.part").alias("prefix"), (F.array_position("window", F.col("rarest.part")) - 1).cast("int").alias("offset")
     )
 
 
 def occurrences(spoken: DataFrame, windows: DataFrame) -> DataFrame:
-    """``(doc_id, text_hash, start, length, item)``: every place where a window stands in a document."""
+    """``(doc_id, text_hash, start, length, window_id)``: every place where a window stands in a document."""
     # An outer generator adds no filter that would cut the words of every text a second time.
     placed = spoken.select("doc_id", "text_hash", "said", F.posexplode_outer("said").alias("at", "word"))
     start, length = F.col("at") - F.col("offset"), F.size("window")
     met = placed.join(F.broadcast(windows), F.col("word") == F.col("prefix"))
     inside = (start >= 0) & (start + length <= F.size("said"))
     same = F.when(inside, F.slice("said", F.greatest(start, F.lit(0)) + 1, length) == F.col("window"))
-    return met.where(same).select("doc_id", "text_hash", start.alias("start"), length.alias("length"), "item")
+    return met.where(same).select("doc_id", "text_hash", start.alias("start"), length.alias("length"), "window_id")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -87,25 +88,27 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) ->
     that share an id.
     """
     kept = Rounds(docs.sparkSession, "contamination")
-    windows = kept.keep(item_windows(benchmark, size))
+    named = item_windows(benchmark, size).groupBy("window").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    windows = kept.keep(named.withColumn("window_id", F.monotonically_increasing_id()))
     blocks = max(1, -(-windows.count() // BLOCK))
     spoken = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("said"))
     found = []
     for block in range(blocks):
-        part = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
+        part = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).select("window_id", "window")
         found.append(kept.keep(occurrences(spoken, kept.keep(rarest_words(spoken, part)))))
     places = found[0]
     for more in found[1:]:
         places = places.union(more)
-    starts = places.groupBy("doc_id", "text_hash", "start").agg(F.max("length").alias("length"), F.collect_set("item").alias("items"))
+    starts = places.groupBy("doc_id", "text_hash", "start").agg(F.max("length").alias("length"), F.collect_set("window_id").alias("ids"))
     end = F.col("start") + F.col("length")
     before = Window.partitionBy("doc_id", "text_hash").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     new = end - F.greatest(F.col("start"), F.coalesce(F.max(end).over(before), F.lit(0)))
-    return (
-        starts.withColumn("new", F.greatest(new, F.lit(0)))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.sum("new").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    )
+    all_of = lambda lists: F.array_sort(F.array_distinct(F.flatten(F.collect_list(lists))))
+    hit = kept.keep(starts.withColumn("new", F.greatest(new, F.lit(0))).groupBy("doc_id", "text_hash").agg(F.sum("new").alias("n_hit"), all_of("ids").alias("ids")))
+    # Documents with the same windows have the same items, so items are listed once for each set of windows.
+    sets = hit.select("ids").distinct().select("ids", F.explode("ids").alias("window_id"))
+    listed = sets.join(windows.select("window_id", "items"), "window_id").groupBy("ids").agg(all_of("items").alias("items"))
+    return hit.join(listed, "ids").select("doc_id", "text_hash", "n_hit", "items")
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:

@@ -5,7 +5,7 @@ becomes a small vector; filters two, three and four bytes wide slide over a wind
 answer of each filter goes through a softmax layer. A text's language is the one with the highest
 mean probability over all its windows, weighted by their length.
 
-The network is trained in numpy on a bounded sample: ``SAMPLE`` texts of each language at most, and
+The network is trained in numpy on a bounded sample: ``SAMPLE`` distinct texts of each language at most, and
 ``PIECES`` windows spread over each of them. Prediction covers whole texts, a block of windows at a
 time, so its memory does not grow with a text.
 """
@@ -20,13 +20,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .samples import distinct_texts
+
 WINDOW = 256
 BYTE_VECTOR = 8
 WIDTHS = (2, 3, 4)
 FILTERS = 12  # of each width
 WINDOWS_AT_ONCE = 64
 SAMPLE = 800  # texts of each language that the network is trained on, at most
-LANGUAGES = 400  # languages that it learns, the most frequent first
+LANGUAGES = 1000  # languages that it learns unless told otherwise, the most frequent first
 PIECES = 4
 EPOCHS = 12
 BATCH = 64
@@ -91,28 +93,28 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def sample(docs: DataFrame, most: int) -> pd.DataFrame:
-    """``(lang, pieces)``: windows of about ``most`` texts of each language at most, chosen by hash."""
-    counts = docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    if not counts:
-        return pd.DataFrame({"lang": [], "pieces": []})
-    rates = docs.sparkSession.createDataFrame([(r.lang, most / r["count"]) for r in counts], "known string, rate double")
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 24)) / (1 << 24)
+def sample(docs: DataFrame, most: int, languages: int) -> pd.DataFrame:
+    """``(lang, pieces)``: windows of up to ``most`` distinct texts of each language."""
+    counts = docs.where("lang is not null and text is not null").groupBy("lang").count()
+    frequent = counts.orderBy(F.desc("count"), "lang").limit(languages).select("lang")
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             cut = [windows(t) for t in batch["text"]]
             yield pd.DataFrame({"lang": batch["lang"], "pieces": [w[np.unique(np.linspace(0, len(w) - 1, PIECES).astype(int))].tobytes() if len(w) else b"" for w in cut]})
 
-    known = docs.where("text is not null").select(F.col("text").cast("binary").alias("text"), "lang")
-    drawn = known.join(F.broadcast(rates), (F.col("lang") == F.col("known")) & (place < F.col("rate")))
-    bounded = drawn.select("text", "lang").mapInPandas(pieces, "lang string, pieces binary").limit(2 * most * len(counts))
-    return bounded.toPandas().sort_values(["lang", "pieces"], ignore_index=True)
+    known = docs.where("text is not null").select(F.col("text").cast("binary").alias("text"), "lang").join(F.broadcast(frequent), "lang")
+    drawn = distinct_texts(known, most, "lang").mapInPandas(pieces, "lang string, pieces binary")
+    return drawn.toPandas().sort_values(["lang", "pieces"], ignore_index=True)
+
 
+def train(docs: DataFrame, most: int = SAMPLE, languages: int = LANGUAGES) -> ByteNetwork:
+    """Learn from the ``text`` and ``lang`` of ``docs``; rows without either teach nothing.
 
-def train(docs: DataFrame, most: int = SAMPLE) -> ByteNetwork:
-    """Learn from the ``text`` and ``lang`` of ``docs``; rows without either teach nothing."""
-    drawn = sample(docs, most)
+    ``most`` bounds the distinct texts of each language, and ``languages`` the languages: the most
+    frequent are learned. Together they bound the sample, which one process holds.
+    """
+    drawn = sample(docs, most, languages)
     languages = sorted(drawn["lang"].unique())
     rng = np.random.default_rng(0)
     n, widest = FILTERS * len(WIDTHS), max(WIDTHS)

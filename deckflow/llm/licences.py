@@ -164,6 +164,9 @@ DIGESTS = {
     ],
 }
 
+#: As many known digests are sent to every task; more are joined by shuffling.
+FEW = 100_000
+
 #: A line that only names a licence.
 TITLE = r"^(?!released |licensed |this )([a-z0-9]+ ){1,7}license( [a-z0-9]+){0,3}$"
 
@@ -191,7 +194,10 @@ def digests(texts: DataFrame, text: str = "text") -> DataFrame:
     numbered = F.transform("lines", lambda line, i: F.struct((i + 1).alias("line"), F.when(line != "", digest(line)).alias("digest")))
     filled = F.array_remove("lines", "")
     titled = (F.size(filled) > 1) & F.get(filled, F.lit(0)).rlike(TITLE)
-    whole = F.array_join(F.when(titled, F.slice(filled, 2, F.size(filled))).otherwise(filled), " ")
+    untitled = F.when(titled, F.slice(filled, 2, F.size(filled))).otherwise(filled)
+    # Owners need no year: what stands before the first line of terms and begins with "copyright" names them.
+    terms = F.array_position(F.transform(untitled, lambda line: line.startswith("copyright ")), False)
+    whole = F.when(terms > 0, F.array_join(F.slice(untitled, F.greatest(terms, F.lit(1)), F.size(untitled)), " ")).otherwise("")
     first = F.array(F.struct(F.lit(0).alias("line"), F.when(whole != "", digest(whole)).alias("digest")))
     return lines.withColumn("parts", F.concat(first, numbered)).drop("lines")
 
@@ -215,5 +221,7 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         long = [(d, name) for name, found in DIGESTS.items() for d in found]
         listed = known_licences(docs.sparkSession.createDataFrame(rows, "licence string, text string"))
         listed = listed.union(docs.sparkSession.createDataFrame(long, "known string, licence string"))
+    if listed.limit(FEW + 1).count() <= FEW:
+        listed = F.broadcast(listed)  # so no line of a document is shuffled
     parts = digests(docs.select("doc_id", "text")).select("doc_id", F.explode_outer("parts").alias("part"))
     return parts.join(listed, F.col("part.digest") == F.col("known")).select("doc_id", "part.line", "licence")

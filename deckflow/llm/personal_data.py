@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .samples import distinct_texts
+
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 4_000  # documents with digits or @ that the trees learn from, at most about so many
 ROWS = 60_000  # candidates that the driver gets, at most
@@ -313,11 +315,9 @@ def without(text: str, spans: list[Span]) -> str:
 
 
 def learn(docs: DataFrame, most: int = SAMPLE) -> Finder:
-    """Fit the trees on a sample of ``docs`` (``text``) drawn by hash, and calibrate the thresholds."""
+    """Fit the trees on a sample of the distinct texts of ``docs``, and calibrate the thresholds."""
     marked = docs.where(F.col("text").rlike("[0-9@]")).select("text")
-    rate = most / max(1, marked.count())
-    drawn = marked.where(F.pmod(F.xxhash64("text"), F.lit(1 << 24)) / (1 << 24) < rate)
-    rated = drawn.mapInPandas(lessons, "features array<double>, real double").limit(ROWS).toPandas()
+    rated = distinct_texts(marked, most).mapInPandas(lessons, "features array<double>, real double").limit(ROWS).toPandas()
     if rated["real"].nunique() < 2:
         return Finder(None, ())
     rows, real = np.array(rated["features"].tolist(), float), rated["real"].to_numpy()

@@ -119,6 +119,15 @@ def plain_overlap(text, items):
     return len(hit), sorted(met)
 
 
+def test_items_that_share_a_window_cost_no_row_for_each_document(spark, monkeypatch):
+    phrase, written = "one two three four five six seven eight nine ten", []
+    keep = decontamination.Rounds.keep
+    monkeypatch.setattr(decontamination.Rounds, "keep", lambda self, df: written.append(keep(self, df)) or written[-1])
+    items = spark.createDataFrame([(i, f"{phrase} item{i}") for i in range(1000)], "item_id long, text string")
+    found = decontamination.contamination(docs(spark, [(i, f"doc{i} {phrase}", "s") for i in range(100)]), items)
+    assert {len(r["items"]) for r in found.collect()} == {1000} and max(df.count() for df in written) < 1200
+
+
 def test_contamination_matches_a_scan_of_all_windows(spark, monkeypatch):
     rnd = random.Random(4)
     some = lambda n: " ".join(rnd.choice(["the", "The", "of", "É", "é", "rare", "x1", "a-b"]) for _ in range(n))
@@ -164,6 +173,15 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert languages.train(frame.limit(0)).languages == []
 
 
+def test_a_language_of_copies_is_learned(spark):
+    rnd = random.Random(8)
+    text = lambda letters: " ".join("".join(rnd.choice(letters) for _ in range(5)) for _ in range(30))
+    copies, others = [text("etaoin") for _ in range(2)], [(text(letters), lang) for lang, letters in (("copied", "etaoin"), ("other", "zxqvjk")) for _ in range(60)]
+    frame = spark.createDataFrame([(t, "copied") for t in copies], "text string, lang string").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(30_000)))).drop("n")
+    drawn = languages.sample(frame.union(spark.createDataFrame(others, "text string, lang string")), 50, 9)
+    assert drawn["lang"].value_counts().to_dict() == {"copied": 50, "other": 50}
+
+
 def test_personal_data_matches_plain_patterns():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -220,13 +238,15 @@ def test_full_licence_texts_are_found(spark):
     mit, bsd = licences.TEXTS["MIT"], dict(licences.bsd_texts())
     texts = {
         "MIT": f"The MIT License (MIT)\n\nCopyright (c) 2020 Some One\n\n{mit}\n",
+        " MIT": f"Copyright Some Foundation and other contributors\n\n{mit}",
+        "MIT ": f"MIT License\n\nCopyright Some.js contributors. All rights reserved.\nCopyright holders of other parts\n\n{mit}",
         "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2020, Some One\nAll rights reserved.\n\n" + bsd["BSD-3-Clause"],
     }
     shared = Path("/usr/share/common-licenses")
     files = {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0", "BSD-3-Clause": "BSD"}
     rows = [*texts.items(), *((name, (shared / file).read_text()) for name, file in files.items() if (shared / file).exists())]
     found = licences.scan(docs(spark, [(i, text, "s") for i, (_, text) in enumerate(rows)])).where("line = 0").collect()
-    assert {r.doc_id: r.licence for r in found} == {i: name for i, (name, _) in enumerate(rows)}
+    assert {r.doc_id: r.licence for r in found} == {i: name.strip() for i, (name, _) in enumerate(rows)}
 
 
 def test_licences_are_found_in_any_layout(spark):
