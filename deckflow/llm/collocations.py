@@ -20,7 +20,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.iterative import Rounds
@@ -113,11 +114,12 @@ def phrase_counts(docs: DataFrame, longest: int = 4, threshold: int = 30, shards
     corpus = spark.read.schema("lang string, text binary, shard int").parquet(folder)
     reached, counts, scan, latest = np.full(SLOTS, NEVER, np.uint8), None, 0, 0
     while scan < latest + shards:
+        told = spark.sparkContext.broadcast(reached)
 
-        def count(batches: Iterator[pa.RecordBatch], scan: int = scan, reached: np.ndarray = reached) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], scan: int = scan, told: Broadcast = told) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows, data, ends in slices(batch, "text"):
-                    yield from occurrences(rows, data, ends, longest, scan, shards, reached)
+                    yield from occurrences(rows, data, ends, longest, scan, shards, told.value)
 
         found = corpus.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(count, COUNTED)
         total = (found if counts is None else counts.unionByName(found)).groupBy("lang", "phrase").agg(
@@ -125,15 +127,18 @@ def phrase_counts(docs: DataFrame, longest: int = 4, threshold: int = 30, shards
         )
         going_on = F.col("start") + shards > scan + 1
         previous, counts = counts, store.keep(total.where((F.col("words") == 0) | (F.col("n") >= threshold) | going_on))
+        told.destroy()
         if previous is not None:
             store.release(previous)
         scan += 1
         frequent = counts.where((F.col("n") >= threshold) & F.col("words").between(1, longest - 1))
         places = F.array(F.col("hash").bitwiseAND(SLOTS - 1), F.shiftrightunsigned("hash", 40).bitwiseAND(SLOTS - 1))
-        new = frequent.select(F.explode(places).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
+        # As bitmaps, the slots take up to SLOTS / 8 bytes, however many phrases fill them.
+        slot = frequent.select(F.explode(places).alias("slot")).select((F.col("slot") + 1).alias("slot"))
+        bits = slot.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+        new = np.concatenate([np.zeros(0, np.int64)] + [(r.part - 1) * 8 * len(r.bits) + np.flatnonzero(np.unpackbits(np.frombuffer(r.bits, np.uint8), bitorder="little")) for r in bits])
         new = new[reached[new] == NEVER]
         if len(new):
-            reached = reached.copy()
             reached[new], latest = scan, scan
     remove_folder(spark, folder)
     return counts.select("lang", "phrase", "words", "n")
