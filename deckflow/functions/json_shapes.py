@@ -2,14 +2,13 @@
 
 Spark's own JSON functions don't say whether a number was written with a fraction, and can't walk
 documents of any depth, so bodies go to Python in Arrow batches. Each gives back one short list of
-distinct paths or keys, whatever its length; Spark merges these lists.
+distinct paths, whatever its length; Spark merges these lists.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -77,19 +76,6 @@ def page_paths(bodies: pd.Series) -> pd.Series:
     return bodies.map(found)
 
 
-@F.pandas_udf(T.ArrayType(T.StructType().add("field", "string").add("type", "string").add("records", "long")))
-def record_fields(bodies: pd.Series) -> pd.Series:
-    """How many objects in each page's ``cards`` hold each key with a value of each JSON type."""
-    names = {0: "null", OBJECT: "object", ARRAY: "array", STRING: "string", BOOLEAN: "boolean", LONG: "integer", LARGE: "integer", DOUBLE: "float"}
-
-    def found(body: str | None) -> list[dict]:
-        cards = parsed(body).get("cards") if body else None
-        counts = Counter((text(key), names[kind(value)]) for card in (cards if isinstance(cards, list) else ()) if isinstance(card, dict) for key, value in card.items())
-        return [{"field": f, "type": t, "records": n} for (f, t), n in counts.items()]
-
-    return bodies.map(found)
-
-
 def merged_type(kinds: Column) -> Column:
     """The one type that holds values of all these kinds: ``string`` if they differ or are all null."""
     number = kinds.bitwiseAND(NUMBER)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.arrays import count_where
-from ..functions.json_docs import accept_repeated_keys, is_json_object, parse_body, variant_cards
-from ..functions.json_shapes import distinct_names, merged_type, page_paths, record_fields, schema_of
+from ..functions.json_docs import accept_repeated_keys, is_json_object, json_type, parse_body, raw_cards, variant_cards
+from ..functions.json_shapes import distinct_names, merged_type, page_paths, schema_of
 from ..functions.links import linked_url, page_number
 from ..operators import chains, continued
 from ..operators.chains import CAP, distinct_fetches, is_ok
@@ -319,11 +319,18 @@ def valid_pages(spark: SparkSession, root: str) -> DataFrame:
 def infer_record_schema(spark: SparkSession, root: str) -> DataFrame:
     """The merged record schema of all valid fetched pages: keys, how often, which JSON types.
 
-    Each page is reduced to its keys before copies are dropped, so no body is shuffled.
+    Each record is read twice: as a VARIANT, which gives every value's JSON type, and as a map of value
+    texts, which tells integers from other numbers. Only objects are records.
     """
-    pages = valid_pages(spark, root).select("fetch_id", record_fields("body").alias("found")).dropDuplicates(["fetch_id"])
-    fields = pages.select(F.inline("found"))
-    return fields.groupBy("field").agg(F.sum("records").alias("records"), F.array_sort(F.collect_set("type")).alias("types"))
+    pages = distinct_fetches(valid_pages(spark, root).select("fetch_id", "body"))
+    cards = pages.select(variant_cards(parse_body(F.col("body"))).alias("rec"), raw_cards(F.col("body")).alias("raw"))
+    recs = cards.select(F.explode(F.arrays_zip("rec", "raw")).alias("card")).select("card.rec", "card.raw").where(F.schema_of_variant("rec").startswith("OBJECT"))
+    fields = recs.select(
+        F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("key", "value"),
+        F.from_json("raw", "map<string,string>").alias("texts"),
+    )
+    kind = json_type(F.col("value"), F.try_element_at(F.col("texts"), F.col("key")))
+    return fields.groupBy(F.col("key").alias("field")).agg(F.count(F.lit(1)).alias("records"), F.array_sort(F.collect_set(kind)).alias("types"))
 
 
 def merged_page_schema(spark: SparkSession, root: str, landed: str | None = None) -> DataFrame:
