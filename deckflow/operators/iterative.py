@@ -10,10 +10,30 @@ a time; the last round's folder stays, because the returned DataFrame reads from
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_dir, remove_folder
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query inside as soon as it ends.
+
+    Otherwise they stay until the driver's JVM collects garbage, which piles up the files of all rounds.
+    Meant for results that are written and read back, since a second run of the same DataFrame shuffles again.
+    """
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
 
 class Rounds:
     """Writes each round's DataFrames to its own folder, reads them back, and removes replaced ones."""
