@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.iterative import Rounds
+from ..operators.iterative import Rounds, shuffles_removed
 from ..session import fresh_dir, remove_folder
 from .byte_words import classes, numbered, slices
 
@@ -126,7 +126,9 @@ def phrase_counts(docs: DataFrame, longest: int = 4, threshold: int = 30, shards
             *[F.max(c).alias(c) for c in ("words", "hash", "start")], F.sum("n").alias("n")
         )
         going_on = F.col("start") + shards > scan + 1
-        previous, counts = counts, store.keep(total.where((F.col("words") == 0) | (F.col("n") >= threshold) | going_on))
+        previous = counts
+        with shuffles_removed(spark):
+            counts = store.keep(total.where((F.col("words") == 0) | (F.col("n") >= threshold) | going_on))
         told.destroy()
         if previous is not None:
             store.release(previous)
