@@ -32,16 +32,17 @@ SHARDS = 3
 SLOTS = 1 << 22
 NEVER = 255
 SPACE, STOP = 1, 2
-CLASSES = classes(" \t", ".,;:!?\n\x0b\x0c\r")
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
-COUNTED = "lang string, phrase string, words int, hash long, start int, n long"
+CLASSES = classes(" \t", ".,;:!?\n\x0b\x0c\r").tobytes()
+LOWER = bytes(range(256)).lower()
+#: A phrase's mark holds the scan that counts it first, above ``HASHED`` bits of its hash.
+HASHED, SECOND = 54, 32
+COUNTED = "lang string, phrase string, mark long, n long"
 
 
 def scan_from(reached: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """From which scan on phrases count as frequent: the later of their two entries in the table."""
     last = np.uint64(len(reached) - 1)
-    return np.maximum(reached[(hashes & last).astype(np.int64)], reached[(hashes >> np.uint64(40) & last).astype(np.int64)]).astype(np.int64)
+    return np.maximum(reached[(hashes & last).astype(np.int64)], reached[(hashes >> np.uint64(SECOND) & last).astype(np.int64)]).astype(np.int64)
 
 
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -54,29 +55,34 @@ def hashes(words: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
 
 
+def passed(marks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each of the sorted ``starts``, how many of the fewer sorted ``marks`` lie at or before it."""
+    return np.cumsum(np.bincount(np.searchsorted(starts, marks), minlength=len(starts) + 1))[: len(starts)]
+
+
 def occurrences(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray, longest: int, scan: int, shards: int, reached: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The phrases to count in this scan, each once for a language, and each language's number of words as a phrase of none."""
-    kind = CLASSES[data]
+    raw = data.tobytes()
+    kind = np.frombuffer(raw.translate(CLASSES), np.uint8)
     inside = kind == 0
     begins = inside & np.concatenate([[True], ~inside[:-1]])[: len(inside)]
     first = np.concatenate([[0], ends[:-1]])
     first = first[first < ends]
     begins[first] = inside[first]
     starts = np.flatnonzero(begins)
-    text = np.searchsorted(ends, starts, "right")
-    piece = np.searchsorted(np.flatnonzero(kind == STOP), starts) + text
-    numbers, words = numbered(LOWER[data], inside, starts)
+    text = passed(ends, starts)
+    piece = passed(np.flatnonzero(kind == STOP), starts) + text
+    numbers, words = numbered(np.frombuffer(raw.translate(LOWER), np.uint8), inside, starts)
     langs = rows["lang"].dictionary_encode()
     lang = langs.indices.to_numpy().astype(np.int64)[text]
 
-    def batch(lang: np.ndarray, phrase: pa.Array, length: int, hashed: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        columns = [langs.dictionary.take(pa.array(lang)), phrase.cast(pa.binary()).cast(pa.string()), pa.array(np.full(len(n), length, np.int32)),
-                   pa.array(hashed.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "hash", "start", "n"])
+    def batch(lang: np.ndarray, phrase: pa.Array, mark: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        columns = [langs.dictionary.take(pa.array(lang)), phrase.cast(pa.binary()).cast(pa.string()), pa.array(mark), pa.array(n.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "mark", "n"])
 
     if scan < shards:
         n, none = np.bincount(lang, minlength=len(langs.dictionary)), np.zeros(len(langs.dictionary), np.int64)
-        yield batch(np.arange(len(n)), pa.array([b""] * len(n), pa.binary()), 0, none, none, n)
+        yield batch(np.arange(len(n)), pa.array([b""] * len(n), pa.binary()), none, n)
     word_hash = hashes(words.to_pylist())[numbers]
     phrase_hash = joined(hashes([v.encode() for v in langs.dictionary.to_pylist()])[lang], word_hash)
     start = np.zeros(len(starts), np.int64)
@@ -96,7 +102,8 @@ def occurrences(rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray, longes
             shown[same[::-1]] = at[::-1]
             parts = [words.take(pa.array(numbers[shown + step])) for step in range(length)]
             phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()))
-            yield batch(lang[shown], phrase, length, phrase_hash[shown], start[shown], np.bincount(same))
+            mark = start[shown] << HASHED | (phrase_hash[shown] & np.uint64((1 << HASHED) - 1)).astype(np.int64)
+            yield batch(lang[shown], phrase, mark, np.bincount(same))
 
 
 def phrase_counts(docs: DataFrame, longest: int = 4, threshold: int = 30, shards: int = SHARDS) -> DataFrame:
@@ -112,6 +119,7 @@ def phrase_counts(docs: DataFrame, longest: int = 4, threshold: int = 30, shards
     # Rows are dealt one by one, so each shard is like the whole, however many copies a text has.
     texts.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").option("compression", "zstd").parquet(folder)
     corpus = spark.read.schema("lang string, text binary, shard int").parquet(folder)
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     reached, counts, scan, latest = np.full(SLOTS, NEVER, np.uint8), None, 0, 0
     while scan < latest + shards:
         told = spark.sparkContext.broadcast(reached)
@@ -123,18 +131,18 @@ def phrase_counts(docs: DataFrame, longest: int = 4, threshold: int = 30, shards
 
         found = corpus.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(count, COUNTED)
         total = (found if counts is None else counts.unionByName(found)).groupBy("lang", "phrase").agg(
-            *[F.max(c).alias(c) for c in ("words", "hash", "start")], F.sum("n").alias("n")
+            F.max("mark").alias("mark"), F.sum("n").alias("n")
         )
-        going_on = F.col("start") + shards > scan + 1
+        going_on = F.shiftright("mark", HASHED) + shards > scan + 1
         previous = counts
         with shuffles_removed(spark):
-            counts = store.keep(total.where((F.col("words") == 0) | (F.col("n") >= threshold) | going_on))
+            counts = store.keep(total.where((F.col("phrase") == "") | (F.col("n") >= threshold) | going_on))
         told.destroy()
         if previous is not None:
             store.release(previous)
         scan += 1
-        frequent = counts.where((F.col("n") >= threshold) & F.col("words").between(1, longest - 1))
-        places = F.array(F.col("hash").bitwiseAND(SLOTS - 1), F.shiftrightunsigned("hash", 40).bitwiseAND(SLOTS - 1))
+        frequent = counts.where((F.col("n") >= threshold) & words.between(1, longest - 1))
+        places = F.array(F.col("mark").bitwiseAND(SLOTS - 1), F.shiftright("mark", SECOND).bitwiseAND(SLOTS - 1))
         # As bitmaps, the slots take up to SLOTS / 8 bytes, however many phrases fill them.
         slot = frequent.select(F.explode(places).alias("slot")).select((F.col("slot") + 1).alias("slot"))
         bits = slot.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
@@ -143,7 +151,7 @@ def phrase_counts(docs: DataFrame, longest: int = 4, threshold: int = 30, shards
         if len(new):
             reached[new], latest = scan, scan
     remove_folder(spark, folder)
-    return counts.select("lang", "phrase", "words", "n")
+    return counts.select("lang", "phrase", words.alias("words"), "n")
 
 
 def collocations(docs: DataFrame, longest: int = 4, threshold: int = 30, most: int = 2000, covered_percent: int = 80) -> DataFrame:
