@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from deckflow.llm import collocations
 
 SCHEMA = "doc_id long, text string, lang string, n string"
@@ -56,3 +59,22 @@ def test_longer_phrases_wait_for_their_parts(spark):
 
 def test_an_empty_table_has_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rare_phrases_are_counted_in_one_row_for_each_part_of_the_hashes():
+    words = np.arange(1, 5001, dtype=np.uint32)
+    reached = np.zeros((2, 64), np.uint8)  # every phrase seems frequent,
+    reached[1] = collocations.NEVER  # but the longest ones
+    keys = collocations.waiting(words, 2, 30, 0, 3, reached, 16)
+    rows = collocations.dealt(keys, 16)
+    assert len(keys) == 4999 and rows.num_rows == 16
+    assert np.array_equal(np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]), keys)
+
+
+def test_only_phrases_that_the_tables_name_are_spelled_out():
+    text = b"one two three"
+    row = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})
+    none = np.full((2, 64), collocations.NEVER, np.uint8)
+    found = lambda reached: [b.to_pylist() for b in collocations.spelled(row, np.frombuffer(text, np.uint8), np.array([len(text)]), 2, reached, 16)]
+    assert found(none) == [[{"lang": "en", "phrase": "", "n": 3}]]
+    assert sorted(r["phrase"] for rows in found(none * 0) for r in rows) == ["", "one", "one two", "three", "two", "two three"]
