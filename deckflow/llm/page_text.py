@@ -1,18 +1,21 @@
-"""Main text of web pages: marked articles, and a suffix array of each host for the rest.
+"""Main text of web pages: suffix arrays find what each host repeats, and markup tells articles apart.
 
 A page is cut into blocks. Its markup tells most of them apart: what an ``article`` or ``main``
-element holds is text; menus, footers, adverts, forms and the like are not. Blocks that nothing
-marks are judged by repetition. The words outside the articles of each page form a stream; the
-suffixes of all streams of a host are compared; a run of ``RUN`` or more words that stands on at least
-``LEAST`` pages and on a ``SHARE`` of the host's pages is boilerplate, and is cut out of the unmarked
-blocks. Pages with equal text count once, so neither copies of an article nor a common phrase are cut.
+element holds is text; menus, footers, adverts, forms and the like are not. The words that readers see
+outside the articles of each page form a stream; the suffixes of all streams of a host are compared; a
+run of ``RUN`` or more words that stands on at least ``LEAST`` pages and on a ``SHARE`` of the host's
+pages is boilerplate. It is cut out of the blocks that nothing marks. Pages with equal text count once,
+so neither copies of an article nor a common phrase are cut.
+
+Sites also put notices and adverts between an article's own blocks without marking them. A block of an
+article goes if it is nothing but boilerplate and stands in ``LEAST`` different articles of the host. So
+an article keeps a title that every page lists among the most read, and passages that articles share.
 
 The streams of a host are dealt into blocks of about ``BLOCK`` words, each small enough for one task,
 however many pages the host has. Each block gets a suffix array, sorted as far as ``RUN`` words, which
 decide whether a shared run is long enough; equal neighbours are one run. A run on a share of all pages
 stands on that share of at least one block's pages. So the runs found there are the only ones to be
-counted in all blocks, and the counts are exact. A marked article is never cut, even if other pages
-quote it; hosts whose pages are all marked need no suffix array.
+counted in all blocks, and the counts are exact.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ APART = {
     "head", "title", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "dialog",
     "button", "select", "textarea", "iframe", "object", "svg", "canvas", "audio", "video",
 }
+#: Elements whose words no reader sees. A title there repeats with each copy of its article and is no boilerplate.
+UNSEEN = {"head", "title", "script", "style", "template"}
 #: Whole names in class, id or role that mark a block as something other than main text.
 MARKS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "promo", "sponsor", "sponsored", "menu", "nav",
@@ -61,7 +66,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: A new one of these ends an open one.
 SELF_CLOSING = {"p", "li", "option", "dt", "dd", "tr", "td", "th"}
 
-TEXT, OPEN, BOILERPLATE = "text", "open", "boilerplate"
+TEXT, OPEN, BOILERPLATE, HIDDEN = "text", "open", "boilerplate", "hidden"
 WRAPPED = "wrapped"  # in an article that a marked element holds; counts unless the page has an article elsewhere
 
 
@@ -90,7 +95,7 @@ class Blocks:
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            place = BOILERPLATE if self.apart else WRAPPED if self.wrappers else TEXT if self.articles else OPEN
+            place = HIDDEN if self.apart in UNSEEN else BOILERPLATE if self.apart else WRAPPED if self.wrappers else TEXT if self.articles else OPEN
             self.own_article |= place == TEXT and "article" in self.articles
             self.found.append((place, text))
         self.parts = []
@@ -139,11 +144,11 @@ class Blocks:
 
 
 def split_page(html: str | None) -> tuple[list[str], list[str], list[str]]:
-    """A page's text blocks and unmarked blocks in order, what each is, and the words outside its articles."""
+    """A page's text blocks and unmarked blocks in order, what each is, and the words seen outside its articles."""
     found = Blocks(html or "").found
     article = any(place == TEXT for place, _ in found)
     shown = [(place, text) for place, text in found if place == TEXT or place == OPEN and not article]
-    return [t for _, t in shown], [p for p, _ in shown], [w for place, text in found if place != TEXT for w in text.split()]
+    return [t for _, t in shown], [p for p, _ in shown], [w for place, text in found if place not in (TEXT, HIDDEN) for w in text.split()]
 
 
 def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,13 +158,18 @@ def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.drop(columns="html")
 
 
+def repeated(words: list[str], shared: set[str]) -> set[int]:
+    """The places of ``words`` that belong to a run in ``shared``."""
+    return {i + j for i in range(len(words) - RUN + 1) if " ".join(words[i : i + RUN]) in shared for j in range(RUN)}
+
+
 def unique_runs(blocks: list[str], places: list[str], shared: set[str]) -> str:
     """The page's text, with runs that other pages share cut out of its unmarked blocks."""
     kept = []
     for block, place in zip(blocks, places, strict=True):
         words = block.split(" ")
         if place == OPEN and shared:
-            covered = {i + j for i in range(len(words) - RUN + 1) if " ".join(words[i : i + RUN]) in shared for j in range(RUN)}
+            covered = repeated(words, shared)
             words = [w for i, w in enumerate(words) if i not in covered]
         kept.append(" ".join(words))
     return "\n".join(k for k in kept if k)
@@ -183,8 +193,8 @@ def runs_by_pages(streams: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.
     return words, suffixes[first], np.add.reduceat(new_page, first, dtype=np.int64)
 
 
-def run_texts(words: np.ndarray, starts: np.ndarray) -> list[str]:
-    return [" ".join(words[i : i + RUN]) for i in starts]
+def run_texts(words: np.ndarray, starts: np.ndarray) -> pd.Series:
+    return pd.Series([" ".join(words[i : i + RUN]) for i in starts], dtype=object)  # also text if there is none
 
 
 def frequent_in_block(pages: pd.DataFrame) -> pd.DataFrame:
@@ -196,19 +206,18 @@ def frequent_in_block(pages: pd.DataFrame) -> pd.DataFrame:
 def counted_in_block(pages: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
     """On how many of a block's pages each of the runs in ``asked`` stands."""
     if pages.empty or asked.empty:
-        return pd.DataFrame({"site": [], "run": [], "pages": []}).astype({"site": "int64", "pages": "int64"})
+        return pd.DataFrame({"site": [], "run": [], "pages": []}).astype({"site": "int64", "run": object, "pages": "int64"})
     words, starts, counts = runs_by_pages(list(pages["outside"]))
     found = pd.DataFrame({"site": pages["site"].iloc[0], "run": run_texts(words, starts), "pages": counts})
     return found[found["run"].isin(set(asked["run"]))]
 
 
 def boilerplate(cut: DataFrame, kept: Rounds, block: int = BLOCK, fewest: int = FEWEST) -> DataFrame:
-    """``(site, shared)``: the runs that stand on enough pages of a host, for hosts with unmarked pages.
+    """``(site, shared)``: the runs that stand on enough pages of a host.
 
     A host has at most ``1 / SHARE`` times as many such runs as a page of it has words on average, so one row holds them.
     """
-    asking = cut.where(F.array_contains("places", OPEN)).select("site").distinct()
-    once = kept.keep(cut.join(asking, "site", "left_semi").select("site", "content", "outside").dropDuplicates(["site", "content"]))
+    once = kept.keep(cut.select("site", "content", "outside").dropDuplicates(["site", "content"]))
     sizes = once.groupBy("site").agg(F.count("*").alias("all"), F.sum(F.size("outside")).alias("words"))
     blocks = F.greatest(F.lit(1), F.least(F.floor(F.col("words") / block), F.floor(F.col("all") / fewest)))
     sizes = kept.keep(sizes.where(F.col("all") >= LEAST).select("site", "all", blocks.alias("blocks")))
@@ -222,12 +231,24 @@ def boilerplate(cut: DataFrame, kept: Rounds, block: int = BLOCK, fewest: int =
     return total.where((F.col("pages") >= LEAST) & (F.col("pages") >= SHARE * F.col("all"))).groupBy("site").agg(F.collect_list("run").alias("shared"))
 
 
+def notices(articles: DataFrame, shared: DataFrame) -> DataFrame:
+    """``(site, notices)``: blocks in ``LEAST`` or more different articles of a host that are nothing but runs in ``shared``."""
+    @F.pandas_udf("boolean")
+    def only_repeated(blocks: pd.Series, shared: pd.Series) -> pd.Series:
+        return pd.Series([len(repeated(words := b.split(" "), set(s))) == len(words) for b, s in zip(blocks, shared, strict=True)], dtype=bool)
+
+    begun = F.filter("blocks", lambda b: F.array_contains("shared", F.substring_index(b, " ", RUN)))
+    held = articles.join(shared, "site").select("site", F.xxhash64("blocks").alias("article"), F.explode(begun).alias("block"))
+    often = held.groupBy("site", "block").agg(F.countDistinct("article").alias("articles")).where(F.col("articles") >= LEAST)
+    return often.join(shared, "site").where(only_repeated("block", "shared")).groupBy("site").agg(F.collect_list("block").alias("notices"))
+
+
 def main_text(pages: DataFrame, block: int = BLOCK, fewest: int = FEWEST) -> DataFrame:
     """``(page_id, url, text)``: the main text of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Character references are decoded, white space becomes one blank, and blocks stand on lines of
-    their own. A page with a marked article gives that article; other pages give their unmarked
-    blocks. Null, empty and textless pages give ''. Pages of a host with equal text count as one.
+    their own. A page with a marked article gives that article without the host's notices; other
+    pages give their unmarked blocks without the runs that the host repeats. Null, empty and textless pages give ''. Pages of a host with equal text count as one.
     ``block`` and ``fewest`` set the size of the parts that a host's pages are compared in; the text is the same for all.
     """
     kept = Rounds(pages.sparkSession, "page-text")
@@ -240,9 +261,12 @@ def main_text(pages: DataFrame, block: int = BLOCK, fewest: int = FEWEST) -> Dat
     def assembled(blocks: pd.Series, places: pd.Series, shared: pd.Series) -> pd.Series:
         return pd.Series([unique_runs(list(b), list(p), set() if s is None else set(s)) for b, p, s in zip(blocks, places, shared, strict=True)], dtype=object)
 
-    judged = cut.where(asks).join(boilerplate(cut, kept, block, fewest), "site", "left")
+    shared = kept.keep(boilerplate(cut, kept, block, fewest))
+    articles, unmarked = cut.where(~asks), cut.where(asks)
+    dropped = F.coalesce("notices", F.array().cast("array<string>"))
+    own = F.filter("blocks", lambda b: ~F.array_contains(dropped, b))
     return (
-        cut.where(~asks)
-        .select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
-        .union(judged.select("page_id", "url", assembled("blocks", "places", "shared").alias("text")))
+        articles.join(kept.keep(notices(articles, shared)), "site", "left")
+        .select("page_id", "url", F.array_join(own, "\n").alias("text"))
+        .union(unmarked.join(shared, "site", "left").select("page_id", "url", assembled("blocks", "places", "shared").alias("text")))
     )

@@ -86,6 +86,17 @@ def test_runs_shared_within_a_host_are_cut_from_unmarked_blocks(spark):
     assert got == {0: "0\ntext of 0", 1: "1\ntext of 1", 2: "2\ntext of 2", 3: f"{menu} page 3\ntext of 3"}
 
 
+def test_notices_that_a_host_repeats_are_dropped_from_marked_articles(spark):
+    notice, title, quote = "sign up now for our weekly letter", "the most read story of this year", "a passage that all of these articles quote"
+    page = "<title>{0}</title><nav>{1}</nav><aside>{2}</aside><article><h1>{0}</h1><p>text of {3}<p>{4}<p>{1}</article>"
+    rows = [(i, f"http://a/{i}", page.format(title if i < 1 else f"story {i}", notice, title, i, quote)) for i in range(6)]
+    rows += [(6, "http://b/6", page.format("story", notice, title, 6, quote))]
+    rows += [(7 + i, f"http://c/{i}", f"<nav>nothing but {i} {i} {i} {i} {i}</nav><article>{i}</article>") for i in range(6)]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: f"{title if i < 1 else f'story {i}'}\ntext of {i}\n{quote}" for i in range(6)}
+    assert got == want | {6: f"story\ntext of 6\n{quote}\n{notice}"} | {7 + i: str(i) for i in range(6)}
+
+
 def test_copies_and_common_phrases_stay_in_unmarked_articles(spark):
     menu, phrase = "home news sports weather contact imprint jobs", "at the end of the day"
     story = "a long story that stands on this host under several addresses and has to stay whole"
